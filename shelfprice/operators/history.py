@@ -146,7 +146,7 @@ def conform_history(records: DataFrame) -> DataFrame:
         return F.coalesce(F.col(c), F.lit(""))
 
     store = F.coalesce(F.col("store"), store_from_file_name(F.col("file_name")))
-    obs_id = -(F.xxhash64("file_name", "line_no") & F.lit(0x3FFFFFFFFFFFFFFF)) - 1
+    obs_id = -F.xxhash64("file_name", "line_no").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF)) - 1
     return records.select(
         obs_id.alias("obs_id"),
         store.alias("store"),
