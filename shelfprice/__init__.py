@@ -16,4 +16,12 @@ Layout:
 * ``streaming``  Structured Streaming versions of the incremental jobs.
 """
 
+import sys as _sys
+
+from .functions.workers import ship_by_value as _ship_by_value
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+# Python helpers used inside tasks (HTML reading, search distances, stream
+# state) travel with the tasks, so executors need no installed copy.
+_ship_by_value(_sys.modules[__name__])

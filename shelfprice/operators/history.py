@@ -47,19 +47,19 @@ def price_trend(history: DataFrame, keep: list[str] | None = None) -> DataFrame:
     when null. ``n_obs`` counts the key's rows, repeated loads included.
     """
     keep = keep or LATEST_COLUMNS
+    carried = keep if "bulk_norm" in keep else [*keep, "bulk_norm"]
     order = Window.partitionBy("store", "sku").orderBy(F.col("scraped_at").desc(), F.col("obs_id").desc())
-    needed = sorted(set(keep) | {"store", "sku", "scraped_at", "obs_id", "bulk_norm"}, key=history.columns.index)
+    needed = sorted(set(carried) | {"store", "sku", "scraped_at", "obs_id"}, key=history.columns.index)
     ranked = history.select(*needed).withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= 2)
     top = ranked.groupBy("store", "sku").agg(
-        F.min_by(F.struct(*keep), F.col("_rn")).alias("_latest"),
+        F.min_by(F.struct(*carried), F.col("_rn")).alias("_latest"),
         F.max(F.when(F.col("_rn") == 2, F.col("bulk_norm"))).alias("prev_bulk_norm"),
     )
     counts = history.groupBy("store", "sku").agg(F.count(F.lit(1)).alias("n_obs"))
-    out = top.join(counts, ["store", "sku"]).select(
-        "store", "sku", *[F.col(f"_latest.{c}").alias(c) for c in keep], "prev_bulk_norm", "n_obs"
-    )
-    return out.withColumn("trend", trend_label(F.col("bulk_norm"), F.col("prev_bulk_norm"))).select(
-        "store", "sku", *keep, "prev_bulk_norm", "trend", "n_obs"
+    trend = trend_label(F.col("_latest.bulk_norm"), F.col("prev_bulk_norm"))
+    return top.join(counts, ["store", "sku"]).select(
+        "store", "sku", *[F.col(f"_latest.{c}").alias(c) for c in keep], "prev_bulk_norm",
+        trend.alias("trend"), "n_obs",
     )
 
 

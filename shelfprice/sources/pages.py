@@ -17,28 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions import html as _html
 from ..functions.html import PageReader, card_sku, origin_of
 
-
-def _ship_by_value() -> None:
-    """Send the page reader to Python workers inside the task closure.
-
-    Executors then need no installed copy of this package.
-    """
-    import sys
-
-    from pyspark import cloudpickle
-
-    for module in (_html, sys.modules[__name__]):
-        try:
-            cloudpickle.register_pickle_by_value(module)
-        except ValueError:
-            pass
-
-
-_ship_by_value()
-
 CARD_FIELDS = "card_index int, n_cards int, sku string, name string, product_url string, tokens array<string>"
 TOKEN_FIELDS = "tokens array<string>"
 NAV_FIELDS = "rank int, href string, text string"
