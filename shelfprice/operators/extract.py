@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import last_path_segment, money
 from ..sources import pages as P
+from .dimension import with_each_category
 
 PAGE_SIZE = 96
 CARD_META = ["page_id", "store", "branch", "run_id", "category_url", "page_no", "fetched_at"]
@@ -158,10 +159,8 @@ def discover_categories(shop_pages: DataFrame, categories: DataFrame, only: str
     origin = F.regexp_extract(F.col("url"), r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]+)", 1)
     hosts = sitemaps.select("store", origin.alias("origin")).distinct()
     lacking = hosts.join(kept.select("store").distinct(), "store", "left_anti")
-    # the output is the store x configured-category grid itself; the
-    # dimension is a fixed handful of rows, so it is broadcast
-    dim = F.broadcast(categories.select("category").distinct())
-    defaults = lacking.crossJoin(dim).select(
+    # one default URL per store lacking sitemap entries and configured category
+    defaults = with_each_category(lacking, categories).select(
         "store", F.concat("origin", F.lit("/"), "category").alias("category_url"), F.lit("default").alias("source")
     )
     out = kept.unionByName(defaults)
