@@ -182,9 +182,16 @@ def popular_list_products(lines: DataFrame, view: DataFrame) -> DataFrame:
     )
 
 
+def first_delivery(events: DataFrame) -> DataFrame:
+    """Each event once: its earliest delivery (later deliveries are repeats)."""
+    cols = events.columns
+    firsts = events.groupBy("event_id").agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("_e"))
+    return firsts.select(*[F.col(f"_e.{c}").alias(c) for c in cols])
+
+
 def list_update_frequency(events: DataFrame) -> DataFrame:
     """Per user: events, adds, removes, active days and events per active day."""
-    once = events.dropDuplicates(["event_id"])
+    once = first_delivery(events)
     agg = once.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("action") == "add").alias("n_adds"),
@@ -245,3 +252,22 @@ def cheapest_store_per_line(priced: DataFrame, view: DataFrame) -> DataFrame:
         F.when(F.col("unit_price").isNotNull() & best_price.isNotNull(),
                (F.col("unit_price") - best_price) * F.col("qty")).alias("saving"),
     )
+
+
+# Per-user change frequency over first deliveries, as DuckDB SQL.
+LIST_UPDATE_FREQUENCY_SQL = """
+WITH once AS (
+    SELECT * FROM list_actions
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
+)
+SELECT user_id,
+       count(*) AS n_events,
+       count(*) FILTER (WHERE action = 'add') AS n_adds,
+       count(*) FILTER (WHERE action = 'remove') AS n_removes,
+       count(DISTINCT CAST(created_at AS DATE)) AS active_days,
+       min(created_at) AS first_at,
+       max(created_at) AS last_at,
+       count(*) / count(DISTINCT CAST(created_at AS DATE)) AS events_per_day
+FROM once
+GROUP BY user_id
+"""
