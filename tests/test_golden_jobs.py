@@ -47,3 +47,51 @@ def test_snapshot_quality_counts(spark):
     f = got["f"]
     assert (f["n_rows"], f["n_no_sku"], f["n_duplicates"], f["n_no_bulk_price"]) == (5, 1, 2, 1)
     assert (got["g"]["n_no_sku"], got["g"]["n_duplicates"]) == (1, 0)
+
+
+PAGE_SCHEMA = (
+    "page_id bigint, store string, branch string, run_id string, kind string, category_url string, url string, "
+    "page_no int, fetch_ok boolean, fetched_at timestamp_ntz, body string"
+)
+
+
+def _card(sku: str, bulk: float, single: float) -> str:
+    # a made-up card in the shop's layout, for the test
+    def money(v):
+        return f"$ {v:.2f}".replace(".", ",")
+
+    return (
+        f'<li class="item product product-item"><a href="/p-{sku}.html">PRODUCTO {sku}</a>'
+        f'<form data-product-sku="{sku}"></form><span>En stock</span>'
+        f"<span>Precio unitario por bulto cerrado:</span><span>{money(bulk)}</span>"
+        f"<span>Precio unitario:</span><span>{money(single)}</span></li>"
+    )
+
+
+@pytest.mark.parametrize("cards,failed,n_changes", [
+    ([("A", 100, 110)], False, 0),
+    ([("A", 101, 110), ("B", 50, 55)], False, 1),
+    ([("A", 100, 110), ("C", 7, 8)], False, 1),
+    ([("A", 101, 110), ("A", 101, 110)], False, 2),
+    ([("A", 0, 100)], False, 0),
+    ([], True, -1),
+])
+def test_sample_change_count(spark, cards, failed, n_changes):
+    t = dt.datetime(2025, 8, 17, 3, 0)
+    body = None if failed else "<html><ul>" + "".join(_card(*c) for c in cards) + "</ul></html>"
+    pages = spark.createDataFrame([
+        (1, "s", "b", "20250817T030000", "listing", "https://shop/almacen.html", "https://shop/almacen.html?p=1",
+         1, not failed, t, body),
+    ], PAGE_SCHEMA)
+    baseline = spark.createDataFrame(
+        [("s", "almacen.html", "A", 100.0), ("s", "almacen.html", "B", 50.0)],
+        "store string, category string, sku string, price double",
+    )
+    state = spark.createDataFrame(
+        [("s", "almacen.html", 1, 2, None, None)],
+        "store string, category string, ordinal int, sample_pages int, refreshed_at timestamp_ntz, last_result string",
+    )
+    changes, _ = R.detect_price_changes(pages, baseline, state)
+    got = changes.collect()
+    assert len(got) == 1
+    assert (got[0]["n_changes"], got[0]["changed"]) == (n_changes, n_changes != 0)
