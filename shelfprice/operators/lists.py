@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import collapse_ws, dotted_amount, fold
+from ..functions.text import dotted_amount
+from .matching import clean_name
 
 LIST_KEY = ["user_id", "store", "sku"]
 LIST_COLUMNS = ["user_id", "store", "sku", "qty", "mode", "added_at", "updated_at"]
@@ -215,8 +216,9 @@ def mode_preference(lines: DataFrame, view: DataFrame) -> DataFrame:
 
 
 def product_key(name: F.Column) -> F.Column:
-    """A cross-store product key: the folded name with blanks collapsed."""
-    return collapse_ws(fold(F.coalesce(name, F.lit(""))))
+    """A cross-store product key: the cleaned name (folded, blanks collapsed,
+    marketing tail cut), which still carries the pack size."""
+    return clean_name(name)
 
 
 def cheapest_store_per_line(priced: DataFrame, view: DataFrame) -> DataFrame:

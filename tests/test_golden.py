@@ -228,3 +228,20 @@ def test_basket_pricing(spark):
     assert close(subtotal["a"], 240.0) and close(subtotal["b"], 100.0) and subtotal["c"] is None
     total = L.basket_totals(priced).first()
     assert close(total["total"], 340.0) and total["n_lines"] == 3
+
+
+def test_cheapest_store_matches_names_across_tails(spark):
+    t = dt.datetime(2025, 3, 1)
+    # made-up list line and offers for the test: one store adds a marketing tail and odd blanks
+    priced = spark.createDataFrame(
+        [(1, "a", "1", "HARINA LUMIA 1 KG", 2, "single", 120.0)],
+        "user_id bigint, store string, sku string, name string, qty int, mode string, unit_price double",
+    )
+    view = spark.createDataFrame([
+        ("a", "1", "HARINA LUMIA 1 KG", 100.0, 120.0),
+        ("b", "7", "harina  lumia 1 kg - PRODUCTO DE ORIGEN NACIONAL", 90.0, 100.0),
+        ("c", "8", "HARINA LUMIA 5 KG", 10.0, 10.0),
+    ], "store string, sku string, name string, bulk_price double, single_price double")
+    got = L.cheapest_store_per_line(priced, view).first()
+    assert (got["best_store"], got["best_sku"], got["best_unit_price"]) == ("b", "7", 100.0)
+    assert close(got["saving"], 40.0)
