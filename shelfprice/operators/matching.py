@@ -199,3 +199,32 @@ def cross_store_deals(matched: DataFrame, discount: float = 0.3, min_other_store
         "match_id", "store", "sku", "name", "bulk_price", "others_median", "n_other_stores",
         (1 - F.col("bulk_price") / F.col("others_median")).alias("discount"),
     )
+
+
+def price_dispersion(matched: DataFrame, min_stores: int = 2) -> DataFrame:
+    """Spread of one matched product's sealed-case price across stores.
+
+    Each store counts once, with its lowest positive bulk price in the
+    cluster, so a store listing the product under several SKUs does not
+    weigh more. Per cluster seen in at least ``min_stores`` stores: the
+    number of stores, min, exact median, max, the population coefficient
+    of variation (standard deviation over mean) and max over min. Both
+    aggregations are keyed by cluster, and the median sorts at most one
+    price per store, a bound independent of the data volume.
+    """
+    priced = matched.where(F.col("bulk_price") > 0)
+    per_store = priced.groupBy("match_id", "store").agg(
+        F.min("bulk_price").alias("bulk_price"), F.min("name").alias("name"),
+    )
+    spread = per_store.groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("n_stores"),
+        F.min("name").alias("name"),
+        F.min("bulk_price").alias("min_price"),
+        F.median("bulk_price").alias("median_price"),
+        F.max("bulk_price").alias("max_price"),
+        (F.stddev_pop("bulk_price") / F.avg("bulk_price")).alias("coef_variation"),
+    ).where(F.col("n_stores") >= F.greatest(F.lit(min_stores), F.lit(2)))
+    return spread.select(
+        "match_id", "name", "n_stores", "min_price", "median_price", "max_price", "coef_variation",
+        (F.col("max_price") / F.col("min_price")).alias("max_over_min"),
+    )

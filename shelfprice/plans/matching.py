@@ -19,3 +19,9 @@ def cross_store_deals(spark: SparkSession, data_dir: str, discount: float = 0.3)
     """Products whose sealed-case price is far below the other stores' median."""
     ensure_checkpoint_dir(spark)
     return M.cross_store_deals(M.match_products(read_table(spark, data_dir, "price_history")), discount)
+
+
+def price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matched product, how far sealed-case prices differ between stores."""
+    ensure_checkpoint_dir(spark)
+    return M.price_dispersion(M.match_products(read_table(spark, data_dir, "price_history")))

@@ -148,6 +148,44 @@ def test_deals_equal_brute_force(spark, sf001):
     assert got == brute_deals(matched, 0.1)
 
 
+def brute_dispersion(matched):
+    pdf = matched.toPandas()
+    pdf = pdf[pdf.bulk_price > 0]
+    best = pdf.groupby(["match_id", "store"]).bulk_price.min().reset_index()
+    out = {}
+    for mid, g in best.groupby("match_id"):
+        p = g.bulk_price.to_numpy()
+        if len(p) >= 2:
+            out[mid] = (len(p), p.min(), float(np.median(p)), p.max(), p.std() / p.mean())
+    return out
+
+
+def test_dispersion_built_rows(spark):
+    # made-up prices for the test: a store listing the product twice, a zero and a null price
+    rows = [
+        ("a", "1", "ACEITE GIRASOL 1,5 LT", 50.0), ("a", "9", "Aceite Girasol 1,5 Lt", 80.0),
+        ("b", "2", "aceite girasol 1,5 lt", 100.0), ("c", "3", "ACEITE GIRASOL 1,5 LT", 150.0),
+        ("d", "4", "ACEITE GIRASOL 1,5 LT", 0.0), ("e", "5", "ACEITE GIRASOL 1,5 LT", None),
+        ("a", "7", "YERBA NORVIA 1 KG", 100.0),
+    ]
+    got = M.price_dispersion(M.match_products(_history(spark, rows))).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["n_stores"], r["min_price"], r["median_price"], r["max_price"], r["max_over_min"]) == (3, 50.0, 100.0, 150.0, 3.0)
+    assert abs(r["coef_variation"] - float(np.std([50.0, 100.0, 150.0]) / 100.0)) < 1e-12
+
+
+def test_dispersion_equal_brute_force(spark, sf001):
+    matched = M.match_products(read_table(spark, sf001, "price_history")).cache()
+    got = {r["match_id"]: r for r in M.price_dispersion(matched).collect()}
+    want = brute_dispersion(matched)
+    assert set(got) == set(want)
+    for mid, (n, lo, med, hi, cv) in want.items():
+        r = got[mid]
+        assert r["n_stores"] == n
+        assert np.allclose([r["min_price"], r["median_price"], r["max_price"], r["coef_variation"]], [lo, med, hi, cv])
+
+
 def test_lookup_semi_join(spark):
     # made-up history rows for the test, with a hot empty-SKU key
     rows = [("s", "A", "x", 1.0), ("s", "a", "y", 1.0), ("s", "", "z", 1.0), ("s", "", "w", 1.0), ("t", "A", "v", 1.0)]
