@@ -221,19 +221,29 @@ def product_key(name: F.Column) -> F.Column:
     return clean_name(name)
 
 
-def cheapest_store_per_line(priced: DataFrame, view: DataFrame) -> DataFrame:
-    """For each list line, the store selling the same product cheapest, and the saving.
+def keyed_offers(view: DataFrame) -> DataFrame:
+    """Current offers keyed by cleaned product name, with a price for each purchase mode.
 
-    Products are matched across stores by ``product_key``. Each key's
-    cheapest offer per purchase mode is one aggregate (partial per task),
-    joined to the lines on the key; no line is paired with every offer.
+    A store without a price for the line's mode sells in the other mode:
+    ``_as_bulk`` falls back to the loose price and ``_as_single`` to the
+    sealed-case price. Rows whose name cleans to nothing are dropped.
     """
     bulk, single = _present("bulk_price"), _present("single_price")
-    offers = view.withColumn("_key", product_key(F.col("name"))).where(F.col("_key") != "").select(
+    return view.withColumn("_key", product_key(F.col("name"))).where(F.col("_key") != "").select(
         "_key", "store", "sku",
         F.coalesce(bulk, single).alias("_as_bulk"),
         F.coalesce(single, bulk).alias("_as_single"),
     )
+
+
+def cheapest_store_per_line(priced: DataFrame, view: DataFrame) -> DataFrame:
+    """For each list line, the store selling the same product cheapest, and the saving.
+
+    Products are matched across stores by ``product_key``. Each key's
+    cheapest offer per purchase mode is one aggregate (partial per task),
+    joined to the lines on the key; no line is paired with every offer.
+    """
+    offers = keyed_offers(view)
     best = offers.groupBy("_key").agg(
         F.min_by(
             F.struct("store", "sku", F.col("_as_bulk").alias("price")),
@@ -256,6 +266,51 @@ def cheapest_store_per_line(priced: DataFrame, view: DataFrame) -> DataFrame:
     )
 
 
+def basket_best_store(priced: DataFrame, view: DataFrame) -> DataFrame:
+    """Per user, the one store that prices the whole current list cheapest.
+
+    Every line is matched to each store's cheapest offer of the same
+    product (``product_key``) in the line's mode, at most one offer per
+    store. Stores are ranked by most lines carried, then lowest total for
+    those lines, then store name, so a store that leaves lines out never
+    beats one that carries the whole list. ``n_missing`` counts the lines
+    the chosen store does not carry; ``saving`` compares its total with the
+    list as priced now and is set only when it carries every line. Users
+    whose lines no store carries keep a row with no store. Line totals per
+    (user, store) are summed map-side before the shuffle.
+    """
+    per_store = keyed_offers(view).groupBy("_key", "store").agg(
+        F.min("_as_bulk").alias("_bulk"), F.min("_as_single").alias("_single"),
+    )
+    lines = priced.withColumn("_key", product_key(F.col("name")))
+    users = lines.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("subtotal").alias("current_total"),
+        F.count("subtotal").alias("_n_priced"),
+    )
+    matched = lines.where(F.col("_key") != "").select("user_id", "_key", "qty", "mode").join(per_store, "_key")
+    unit = F.when(F.col("mode") == "bulk", F.col("_bulk")).otherwise(F.col("_single"))
+    carried = matched.withColumn("_unit", unit).where(F.col("_unit").isNotNull())
+    store_totals = carried.groupBy("user_id", "store").agg(
+        F.count(F.lit(1)).alias("n_carried"), F.sum(F.col("_unit") * F.col("qty")).alias("total"),
+    )
+    best = store_totals.groupBy("user_id").agg(
+        F.min_by(
+            F.struct("store", "n_carried", "total"),
+            F.struct((-F.col("n_carried")).alias("_m"), "total", "store"),
+        ).alias("_b")
+    )
+    out = users.join(best, "user_id", "left")
+    n_carried = F.coalesce(F.col("_b.n_carried"), F.lit(0)).cast("long")
+    missing = F.col("n_lines") - n_carried
+    return out.select(
+        "user_id", "n_lines", F.col("_b.store").alias("best_store"), n_carried.alias("n_carried"),
+        missing.alias("n_missing"), F.col("_b.total").alias("best_total"), "current_total",
+        F.when((missing == 0) & (F.col("_n_priced") == F.col("n_lines")),
+               F.col("current_total") - F.col("_b.total")).alias("saving"),
+    )
+
+
 # Per-user change frequency over first deliveries, as DuckDB SQL.
 LIST_UPDATE_FREQUENCY_SQL = """
 WITH once AS (

@@ -64,3 +64,9 @@ def cheapest_store_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each list line, the cheapest store for the same product and the saving."""
     view = _view(spark, data_dir)
     return L.cheapest_store_per_line(L.price_basket(_lines(spark, data_dir), view), view)
+
+
+def basket_best_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the single store that prices the whole current list cheapest."""
+    view = _view(spark, data_dir)
+    return L.basket_best_store(L.price_basket(_lines(spark, data_dir), view), view)
