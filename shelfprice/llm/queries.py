@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm import jaccard, lines, mixing, packing, toxicity
+from shelfprice.llm import article, jaccard, language, licences, lines, mixing, neighbours, packing, topk, toxicity
 from shelfprice.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +60,29 @@ def tokenizer_file() -> str:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best inner products of every twentieth embedding."""
+    return topk.top_inner_products(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest neighbours of every hundredth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's language; the text model learns from the documents' languages."""
+    names, likelihood = language.learn_languages(read_table(spark, data_dir, "documents"))
+    return language.identify_languages(read_table(spark, data_dir, "pages"), names, likelihood)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return article.extract_articles(read_table(spark, data_dir, "pages"))

@@ -1,0 +1,60 @@
+"""Page and licence operators. All pages and texts are made up for the tests."""
+
+from __future__ import annotations
+
+import pytest
+
+from shelfprice.llm import article, language, licences
+
+FRAMED = """<html><head><title>T</title><style>p{}</style></head><body><div class="site-header"><a href=/>Home</a></div>
+<div class="cookie-notice">We use cookies to make this site work for you.</div><div id="content"><h1>Title</h1>
+<p>First  paragraph&nbsp;with <b>enough</b> text<br>to matter.</p><div class="advert">Buy now! The best offer of this year.</div>
+<p>Second &eacute; &lt;part&gt; that goes on.<p>End.</div><div class="sidebar"><p>Popular posts of the week, all in one place.</p></div>
+<section id="comments"><p>Great article, I liked it so very much!</p></section><form>Mail <input></form><div>Copyright</div></body></html>"""
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    (FRAMED, "Title\nFirst paragraph with enough text to matter.\nSecond é <part> that goes on.\nEnd."),
+    ("<main><header><h1>T</h1></header><p>a<ul><li>x<li>y</ul><div class='comments'><p>c</div><p>z</main><footer>f", "T\na\nx\ny\nz"),
+    ("<nav>only a menu</nav>", ""), ("plain &amp; short", "plain & short"), ("", ""),
+])
+def test_main_text(html, text):
+    assert article.main_text(html) == text
+
+
+def test_pages_keep_their_rows(spark):
+    pages = spark.createDataFrame([(1, None, None), (2, "", ""), (3, "http://a.b.de/x", "<html lang=de><p>und der die das</p>"), (3, None, "<p>the")], "page_id long, url string, html string")
+    got = sorted((r.page_id, r.text, r.n_chars) for r in article.extract_articles(pages).collect())
+    assert got == [(1, "", 0), (2, "", 0), (3, "the", 3), (3, "und der die das", 15)]
+    docs = spark.createDataFrame([(i, "the cat and the dog of the house", "en") for i in range(9)] + [(i, "der Hund und die Katze im Haus", "de") for i in range(9, 18)] + [(20, None, None)], "doc_id long, text string, lang string")
+    names, likelihood = language.learn_languages(docs)
+    found = {(r.page_id, r.declared): r.language for r in language.identify_languages(pages, names, likelihood).collect()}
+    assert names == ["de", "en"] and found[3, "de"] == "de" and found[3, None] == "en" and len(found) == 4
+    assert language.identify_languages(pages, [], likelihood[:0]).count() == 4
+    assert language.identify_languages(pages.limit(0), names, likelihood).count() == 0
+
+
+def test_host_prior_decides_without_text(spark):
+    pages = [(i, "http://www.site.example/", "<p>der Hund und die Katze im Haus</p>") for i in range(30)] + [(99, "http://www.site.example/empty", "")]
+    docs = spark.createDataFrame([(1, "the cat and the dog of the house", "en"), (2, "der Hund und die Katze im Haus", "de")], "doc_id long, text string, lang string")
+    rows = language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), *language.learn_languages(docs))
+    assert rows.where("page_id = 99").first().language == "de"
+
+
+def test_page_languages_match_declarations(spark, sf001):
+    names, likelihood = language.learn_languages(spark.read.parquet(f"{sf001}/documents.parquet"))
+    rows = language.identify_languages(spark.read.parquet(f"{sf001}/pages.parquet"), names, likelihood).collect()
+    assert sum(r.text_language == r.declared for r in rows) >= 0.95 * len(rows)
+
+
+def test_licence_notices(spark):
+    texts = [
+        (1, "Some text.\nLicensed under the Apache License, Version 2.0.\nMore text"), (2, "released under the mit  license"),
+        (3, "x " * 50 + "Redistribution and use in source and binary forms, with or without any modification, are permitted provided that the conditions are met: y"),
+        (4, "the license of the driver was permitted"), (5, None), (6, ""), (7, "All rights reserved. " * 2),
+    ]
+    rows = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id", "first_word").collect()
+    assert [(r.doc_id, r.licence, r.first_word) for r in rows] == [
+        (1, "Apache-2.0", 2), (2, "MIT", 0), (3, "BSD", 50), (7, "all-rights-reserved", 0), (7, "all-rights-reserved", 3),
+    ]
+    assert rows[0].notice == "Licensed under the Apache License, Version 2.0" and rows[2].coverage > 0.9
