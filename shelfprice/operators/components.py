@@ -12,11 +12,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, label) for every node in links (src, dst); label is the smallest node of its component.
 
     Each round every node takes the smallest label among its own and its
-    neighbours', then that label's label, so a chain of n links settles in
-    about log(n) rounds. Labels only ever fall, so the loop ends by itself.
-    They are checkpointed before each join: both sides of a join are then
-    dealt anew, which lets adaptive execution split a node or label with very
-    many rows.
+    neighbours', and from then on that label's label, so long chains settle in
+    few rounds. Labels only ever fall, so the loop ends by itself. Joins read
+    checkpointed labels: both of their sides are dealt anew, which lets adaptive
+    execution split a node or label with very many rows.
     """
     ensure_checkpoint_dir(links.sparkSession)
     ways = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
@@ -27,8 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
         nearest = labels.select("node", "label", F.col("label").alias("_old")).unionByName(
             near.withColumn("_old", F.lit(None).cast(labels.schema["label"].dataType)),
-        ).groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old")).checkpoint()
-        above = nearest.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        ).groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
+        above = labels.select(F.col("node").alias("label"), F.col("label").alias("_next"))
         jumped = nearest.join(above, "label", "left").select(
             "node", F.least("label", F.coalesce("_next", "label")).alias("label"), "_old",
         ).checkpoint()
