@@ -228,7 +228,7 @@ def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT, widt
     ensure_checkpoint_dir(documents.sparkSession)
     sets = shingle_sets(documents, width).checkpoint()
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // (4 * BUFFERED) + 1)
+    parts = total // (4 * BUFFERED) + 1
     firsts = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n")).checkpoint()
     hits = shared_counts(documents, parts, percent, width)
     n = F.col("n")
