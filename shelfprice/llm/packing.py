@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,45 +29,69 @@ CELL_PIECES = 512
 ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 8
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 300_000
 
-# Ends of words that are tokens of their own whatever stands before them.
-_MARKS = ".,;:!?#$%&*()|"
+# Between a letter or digit and one of these the tokenizer always parts a word.
+_SEAM = re.compile(r"(?<=[^\W_])(?=[.,;:!?#$%&*()])")
 # White space for str.split that the tokenizer takes as symbols.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+# Characters that lower-casing before normalising might change.
+_BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 
 
 class WordCache(dict):
     """Token ids of texts, encoded word by word.
 
-    The tokenizer drops white space and never joins tokens across it, so a
-    word's ids are the same in every text.
+    The tokenizer drops white space and case and never joins tokens across
+    white space, so a word's ids are the same in every text.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}  # a full cache steps back to here; words still in use return from it
+        vocabulary = tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def add(self, words: set[str]) -> None:
+        """Encode new words; those of letters only go as one text, which is cut after each word's end."""
+        plain = [word for word in words if word.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, dtype="<u4")
+        ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist() if len(ids) else []
+        if len(ends) == len(plain):
+            data = ids.tobytes()
+            self.update(zip(plain, map(data.__getitem__, map(slice, [0, *ends], ends))))
+            words = words.difference(plain)
+        rest = list(words)
+        self.update(zip(rest, self.encode(rest)))
+
+    def words(self, text: str) -> list[str]:
+        if _SEPARATORS.search(text):
+            return []
+        return _SEAM.sub(" ", text if _BEYOND_LATIN.search(text) else text.lower()).split()
+
     def texts(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers."""
-        words = [[] if any(s in text for s in _SEPARATORS) else text.split() for text in texts]
+        words = [self.words(text) for text in texts]
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        split = {}
-        for word in set().union(*words).difference(self):
-            stem = word.rstrip(_MARKS)
-            if stem.isalpha():
-                split[word] = (stem.lower() if stem.isascii() else stem), word[len(stem) :]
-            else:
-                split[word] = word, ""
-        new = list({part for parts in split.values() for part in parts}.difference(self))
-        self.update(zip(new, self.encode(new)))
-        self.update({word: self[stem] + self[marks] for word, (stem, marks) in split.items()})
+        missing = set().union(*words).difference(self)
+        known = missing.intersection(self.older)
+        self.update({word: self.older[word] for word in known})
+        self.add(missing - known)
         return [b"".join(map(self.__getitem__, w)) if w or not text.strip() else self.encode([text])[0] for w, text in zip(words, texts)]
 
 
+@lru_cache(maxsize=1)
+def _word_cache(description: str) -> WordCache:
+    """One cache for all tasks of a worker process."""
+    return WordCache(Tokenizer.from_str(description))
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str, longest: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, ids) of documents (doc_id, text).
 
@@ -77,7 +103,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, longest: int = SEQUE
         description = json.dumps(json.load(file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(Tokenizer.from_str(description))
+        cache = _word_cache(description)
         size = 4 * longest
         for batch in batches:
             for first in range(0, len(batch), 256):

@@ -96,6 +96,14 @@ def test_packing_keeps_all_tokens(spark, sf0001):
     assert len(sequences) <= 1.03 * total / 2048 + 1
 
 
+def test_cached_words_equal_direct_encoding():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
+    texts = ["Don't stop, it's 'S a'll <|endoftext|>! x_,y ²,3 J\u030c İ,İ ΣΑΣ. ñ,Ñ “q”,a ß!ẞ", "a\x1cb", "\xa0 \x85", "é,É ,,, a,b,c 1,000.5", "", "a|b|c ###, x###,"]
+    want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    cache = packing.WordCache(tokenizer)
+    assert cache.texts(texts) == want == cache.texts(texts)
+
+
 def test_mix_reaches_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = mixing.mix_report(docs).join(docs.select("doc_id", "source", "text"), "doc_id").collect()
