@@ -29,14 +29,14 @@ CELL_PIECES = 512
 ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 8
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 # Between a letter or digit and one of these the tokenizer always parts a word.
 _SEAM = re.compile(r"(?<=[^\W_])(?=[.,;:!?#$%&*()])")
 # White space for str.split that the tokenizer takes as symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-# Characters that lower-casing before normalising might change.
-_BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
+# Texts with other letters, or with one that gains a mark in lower case, are parted at white space only.
+_BEYOND_LATIN = re.compile("[^\x00-\u012f\u0131-\u02ff]")
 
 
 class WordCache(dict):
@@ -71,7 +71,7 @@ class WordCache(dict):
     def words(self, text: str) -> list[str]:
         if _SEPARATORS.search(text):
             return []
-        return _SEAM.sub(" ", text if _BEYOND_LATIN.search(text) else text.lower()).split()
+        return text.split() if _BEYOND_LATIN.search(text) else _SEAM.sub(" ", text.lower()).split()
 
     def texts(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers."""
