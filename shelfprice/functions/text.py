@@ -9,6 +9,7 @@ non-breaking space that shop pages are full of).
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -31,7 +32,7 @@ def _fold_table() -> tuple[str, str]:
     does. Hangul and other multi-letter decompositions are left alone.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x3000):
+    for cp in range(0x00C0, sys.maxunicode + 1):
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         if decomposed == ch:

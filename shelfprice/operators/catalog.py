@@ -85,7 +85,7 @@ def catalog_report(view: DataFrame, categories: DataFrame, search_base: str) ->
     def norm_text(c: str) -> F.Column:
         unit = F.coalesce(F.col("unit"), F.lit(""))
         text = F.when(unit != "", F.concat(money_text(F.col(c)), F.lit("/"), unit)).otherwise(money_text(F.col(c)))
-        return F.when(F.col(c).isNull(), F.lit("—")).otherwise(text)
+        return F.when(F.col(c).isNull() | (F.col(c) == 0), F.lit("—")).otherwise(text)
 
     mark = F.coalesce(
         F.when(F.col("trend") == "up", TREND_MARKS["up"])

@@ -8,20 +8,14 @@ DataFrame operations:
    the latest prices. Names are folded, blanks collapsed and the marketing
    tail after `` - `` cut. History is first reduced per raw name (a partial
    aggregate), so the text work runs once per distinct name, not per row.
-2. Candidate buckets. Items are blocked by their first word (the product
-   type) and detected pack size, then MinHash over character trigrams
-   (Broder, 1997) puts each item into ``bands`` locality-sensitive buckets.
-   Everything is a built-in array expression; no Python runs.
-3. Verified links. Graph nodes are distinct cleaned names, so items with
-   one name share a cluster outright. Each bucket elects two
-   representatives (its smallest and largest name); every other member is
-   linked to one when their exact trigram Jaccard similarity reaches
-   ``threshold``. That is two comparisons per name and band, never all
-   pairs of a bucket, so a hot bucket costs no more than a partially
-   aggregated ``min``/``max`` and one skew-split join.
-4. Clusters. Connected components over the links by iterated min-label
-   propagation (each round: two partially aggregated joins, then a
-   reliable checkpoint that cuts the lineage), until no label changes.
+2. Candidate pairs. Graph nodes are distinct cleaned names, blocked by their
+   first word (the product type) and detected pack size. A name's character
+   trigrams are ordered by how many names of its block hold them. Two names
+   as similar as ``threshold`` must share one of their first, rarest
+   trigrams, so only names that do are paired: no similar pair is missed.
+3. Verified links. A pair links when the exact Jaccard similarity of its
+   trigrams reaches ``threshold``.
+4. Clusters. Connected components over the links.
 
 ``cross_store_deals`` then reduces each cluster to one price per store (so a
 cluster holds at most as many rows as there are stores) and flags stores
@@ -34,12 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import collapse_ws, fold
+from .components import connected_components
 from .normalize import normalize_catalog
 
-HASHES_PER_BAND = 4
-BANDS = 6
 THRESHOLD = 0.8
-MAX_ROUNDS = 100
 SEP = "\u001f"
 
 MATCH_COLUMNS = [
@@ -80,77 +72,39 @@ def product_items(history: DataFrame) -> DataFrame:
     return sized.withColumn("item", F.concat_ws(SEP, "store", "sku", "match_name"))
 
 
-def bucket_edges(items: DataFrame, bands: int = BANDS, rows: int = HASHES_PER_BAND) -> DataFrame:
-    """(match_name, grams, bucket) for every band of every distinct non-empty name.
+def blocked_names(items: DataFrame) -> DataFrame:
+    """(match_name, block, grams) of every distinct non-empty name.
 
-    Nodes are distinct cleaned names: items sharing a cleaned name fall into
-    one cluster by construction, and the block (first word, unit, pack size)
-    is a function of the name.
+    Items sharing a cleaned name fall into one cluster by construction, and
+    the block (first word, unit, pack size) is a function of the name.
     """
     names = items.where(F.col("match_name") != "").select("match_name", "unit", "base_qty").distinct()
-    staged = names.withColumn("grams", trigrams(F.col("match_name")))
     block = F.concat_ws(
         SEP, F.split(F.col("match_name"), " ").getItem(0),
         F.coalesce(F.col("unit"), F.lit("")), F.coalesce(F.col("base_qty").cast("string"), F.lit("")),
     )
-    signature = [F.array_min(F.transform("grams", lambda g, j=j: F.xxhash64(F.lit(j), g))) for j in range(bands * rows)]
-    buckets = F.array(*[
-        F.xxhash64(block, F.lit(b), *signature[b * rows:(b + 1) * rows]) for b in range(bands)
-    ])
-    return staged.select("match_name", "grams", F.explode(buckets).alias("bucket"))
-
-
-def verified_links(edges: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Links (src, dst) from each bucket member to the bucket's two representatives.
-
-    The representatives are the bucket's smallest and largest names; a
-    member links to one when their trigram Jaccard similarity reaches
-    ``threshold``. Two comparisons per name and band, whatever the bucket size.
-    """
-    member = F.struct("match_name", "grams")
-    reps = edges.groupBy("bucket").agg(F.min(member).alias("_lo"), F.max(member).alias("_hi"))
-    joined = edges.join(reps, "bucket")
-
-    def link(rep: str) -> DataFrame:
-        similar = (F.col("match_name") != F.col(f"{rep}.match_name")) & (
-            jaccard(F.col("grams"), F.col(f"{rep}.grams")) >= threshold
-        )
-        return joined.where(similar).select(F.col("match_name").alias("src"), F.col(f"{rep}.match_name").alias("dst"))
-
-    return link("_lo").unionByName(link("_hi")).distinct()
-
-
-def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) with label the smallest node of its component.
-
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Labels are checkpointed each round (reliable checkpoint in the
-    session's checkpoint folder), so the plan stays one round deep. Raises if
-    the components have not settled after ``max_rounds`` rounds.
-    """
-    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("label").alias("_n"))
-        merged = labels.join(spread.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_n", "label")).alias("label"),
-        )
-        jumped = merged.alias("a").join(merged.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
-def match_products(history: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS,
-                   rows: int = HASHES_PER_BAND) -> DataFrame:
+    return names.select("match_name", block.alias("block"), trigrams(F.col("match_name")).alias("grams"))
+
+
+def verified_links(names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Links (src, dst) between all names of one block whose trigram Jaccard similarity reaches ``threshold``."""
+    entries = names.select("match_name", "block", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    holders = entries.groupBy("block", "gram").agg(F.count(F.lit(1)).alias("holders"))
+    by_rarity = Window.partitionBy("match_name").orderBy("holders", "gram")
+    ranked = entries.join(holders, ["block", "gram"]).withColumn("place", F.row_number().over(by_rarity))
+    # a similar name can lack at most n - ceil(threshold * n) of a name's trigrams
+    rare = ranked.where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1) & (F.col("holders") > 1))
+    rare = rare.select("match_name", "block", "gram", "n").checkpoint()
+    other = rare.select("block", "gram", F.col("match_name").alias("dst"), F.col("n").alias("m"))
+    near_sizes = F.least("n", "m") >= F.greatest("n", "m") * threshold - 1e-9
+    pairs = rare.join(other, ["block", "gram"]).where((F.col("match_name") < F.col("dst")) & near_sizes)
+    pairs = pairs.select(F.col("match_name").alias("src"), "dst").distinct()
+    left = names.select(F.col("match_name").alias("src"), F.col("grams").alias("_a"))
+    right = names.select(F.col("match_name").alias("dst"), F.col("grams").alias("_b"))
+    return pairs.join(left, "src").join(right, "dst").where(jaccard(F.col("_a"), F.col("_b")) >= threshold).select("src", "dst")
+
+
+def match_products(history: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every item with ``match_id``, the shared key of its cross-store cluster.
 
     Items whose name links to nothing form their own cluster (an empty
@@ -158,7 +112,7 @@ def match_products(history: DataFrame, threshold: float = THRESHOLD, bands: int
     ``n_stores`` count the cluster's items and distinct stores.
     """
     items = product_items(history).checkpoint()
-    links = verified_links(bucket_edges(items, bands, rows), threshold)
+    links = verified_links(blocked_names(items), threshold)
     labels = connected_components(links)
     labelled = items.join(labels.withColumnRenamed("node", "match_name"), "match_name", "left").withColumn(
         "_label", F.when(F.col("match_name") == "", F.col("item")).otherwise(F.coalesce("label", "match_name"))

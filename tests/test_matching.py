@@ -99,8 +99,7 @@ def test_matching_equals_brute_force(spark, sf001):
     items = M.product_items(history).toPandas()
     want = same_cluster_pairs(brute_clusters(items))
     got = same_cluster_pairs(spark_assignment(M.match_products(history)))
-    assert got <= want
-    assert len(got) >= 0.95 * len(want), (len(got), len(want))
+    assert got == want
 
 
 def test_connected_components_chain(spark):
