@@ -11,8 +11,8 @@ hash collisions). The steps, each one shuffle of bounded groups:
    share one of their first, rarest shingles; sets that do form a block.
 4. Each block's sets go into prefix trees of at most a few hundred sets, which
    find the links. A larger block is split: all its chunks first meet one of
-   them, which joins most sets into one component, and then only the sets
-   outside the block's largest component meet all others.
+   them, which links most sets with one central set, and then only the sets
+   not linked with the block's centre meet all others.
 """
 
 from __future__ import annotations
@@ -175,44 +175,56 @@ def blocks_of(held: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked(tasks: DataFrame, held: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) within each task's sets; tasks has set_key, block, and the chunk numbers i and j."""
+    """Links (block, src, dst) within each task's sets.
+
+    tasks has set_key, block, the chunk numbers i and j, and ``leads``. dst is
+    the first of all sets that src is linked with; those that lead come first.
+    """
 
     def link(table: pa.Table) -> pa.Table:
-        keys = table.column("set_key").to_numpy()
+        keys, leads = table.column("set_key").to_numpy(), table.column("leads").to_numpy()
+        order = np.lexsort((keys, ~leads))
         lists = table.column("shingles").combine_chunks()
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         members, limits = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-        labels = similar_groups([members[a:b] for a, b in zip(limits[:-1], limits[1:])], percent)
+        labels = similar_groups([members[limits[k] : limits[k + 1]] for k in order], percent)
         linked = labels != np.arange(len(labels))
-        return pa.table({"src": keys[linked], "dst": keys[labels[linked]]})
+        keys = keys[order]
+        return pa.table({"block": table.column("block").to_numpy()[: linked.sum()], "src": keys[linked], "dst": keys[labels[linked]]})
 
-    return tasks.join(held.select("set_key", "shingles"), "set_key").groupBy("block", "i", "j").applyInArrow(link, "src long, dst long")
+    sets = tasks.join(held.select("set_key", "shingles"), "set_key")
+    return sets.groupBy("block", "i", "j").applyInArrow(link, "block long, src long, dst long")
 
 
-def set_links(held: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) that join all sets that similarity connects; not every similar pair is listed."""
+def _chunked(sets: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """sets (set_key, block) with their chunk and its block's number of chunks; and that number per block."""
+    sizes = sets.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / CHUNK_SETS).alias(f"{name}s")).checkpoint()
+    return sets.join(sizes, "block").withColumn(name, F.pmod(F.xxhash64("set_key"), F.col(f"{name}s"))), sizes
 
-    def chunked(sets: DataFrame, name: str) -> DataFrame:
-        """Adds the number of chunks of a set's block and the set's own chunk."""
-        sizes = sets.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / CHUNK_SETS).alias(f"{name}s")).checkpoint()
-        return sets.join(sizes, "block").withColumn(name, F.pmod(F.xxhash64("set_key"), F.col(f"{name}s")))
 
-    members = chunked(blocks.select(F.col("node").alias("set_key"), F.col("label").alias("block")), "chunk").checkpoint()
+def set_links(held: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) that join all sets that similarity connects; not every similar pair is listed."""
+    members, spans = _chunked(blocks.select(F.col("node").alias("set_key"), F.col("label").alias("block")), "chunk")
+    members = members.checkpoint()
     meets = F.when((F.col("chunks") > 1) & (F.col("chunk") == 0), F.sequence(F.lit(1), F.col("chunks") - 1)).otherwise(F.array("chunk"))
-    links = _linked(members.select("set_key", "block", F.explode(meets).alias("i"), F.lit(0).alias("j")), held, percent).checkpoint()
+    tasks = members.select("set_key", "block", F.explode(meets).alias("i"), F.lit(0).alias("j"), (F.col("chunk") == 0).alias("leads"))
+    links = _linked(tasks, held, percent).checkpoint()
     large = members.where("chunks > 1")
     if large.isEmpty():
-        return links
-    labels = connected_components(links.join(large.select(F.col("set_key").alias("src")), "src"))
-    labelled = large.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-    main = labelled.groupBy("block", "label").count().groupBy("block").agg(F.max_by("label", F.struct("count", "label")).alias("main")).checkpoint()
-    apart = labelled.join(main, "block").where("label <> main").select("set_key", "block").checkpoint()
-    apart = chunked(apart, "other").checkpoint()
-    others = apart.select("block", "others").distinct().checkpoint()
+        return links.select("src", "dst")
+    # the set that most others of its block are linked with stands for them all
+    counts = links.groupBy("block", "dst").agg(F.count(F.lit(1)).alias("sets"))
+    centres = counts.groupBy("block").agg(F.max_by("dst", F.struct("sets", "dst")).alias("centre")).checkpoint()
+    joined = links.join(centres, "block").where("dst = centre").select(F.col("src").alias("set_key"))
+    joined = joined.unionByName(centres.select(F.col("centre").alias("set_key")))
+    apart = large.join(joined, "set_key", "left_anti").select("set_key", "block").checkpoint()
+    if apart.isEmpty():
+        return links.select("src", "dst")
+    apart, others = _chunked(apart, "other")
     every = large.join(others, "block").select("set_key", "block", F.col("chunk").alias("i"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("j"))
-    spans = large.select("block", "chunks").distinct().checkpoint()
     again = apart.join(spans, "block").select("set_key", "block", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("i"), F.col("other").alias("j"))
-    return links.unionByName(_linked(every.unionByName(again).distinct(), held, percent))
+    tasks = every.unionByName(again).distinct().withColumn("leads", F.lit(False))
+    return links.unionByName(_linked(tasks, held, percent)).select("src", "dst")
 
 
 def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
