@@ -39,15 +39,18 @@ def parsed_listing_pages(shop_pages: DataFrame, page_size: int = PAGE_SIZE) -> D
 
 def extract_cards(shop_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per product card of every successful listing fetch."""
-    parsed = parsed_listing_pages(shop_pages, page_size)
+    return cards_of(parsed_listing_pages(shop_pages, page_size))
+
+
+def cards_of(parsed: DataFrame) -> DataFrame:
+    """The cards among the rows of ``parsed_listing_pages``."""
     return parsed.where(F.col("card_index").isNotNull()).withColumnRenamed("fetched_at", "scraped_at").select(
         *CARD_COLUMNS
     )
 
 
-def page_card_counts(shop_pages: DataFrame) -> DataFrame:
-    """Card count of every successful listing fetch, zero included."""
-    parsed = parsed_listing_pages(shop_pages)
+def page_card_counts(parsed: DataFrame) -> DataFrame:
+    """Card count of every page in ``parsed_listing_pages``, zero included."""
     return parsed.where(F.col("card_index").isNull()).select(
         "page_id", "store", "run_id", "category", "page_no", "fetched_at", "n_cards"
     )

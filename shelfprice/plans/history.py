@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import history as H
 from ..operators import normalize as N
 from ..operators import quality as Q
-from ..sources.tables import read_table
+from ..session import new_run_dir
+from ..sources.tables import read_table, write_version
 
 DEFAULT_LOOKUP_CATEGORY = "almacen.html"
 SHORT_TREND_COLUMNS = ["store", "sku", "obs_id", "bulk_norm", "prev_bulk_norm", "trend", "scraped_at"]
@@ -33,9 +34,13 @@ def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.price_trend(_history(spark, data_dir))
 
 
-def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History without repeated loads, with the number of copies of each row."""
-    return H.history_dedup(_history(spark, data_dir))
+def history_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History without repeated loads, with the number of copies of each row.
+
+    Written as a new version of the history table and read back.
+    """
+    deduped = H.history_dedup(_history(spark, data_dir))
+    return spark.read.parquet(write_version(deduped, out_dir or new_run_dir(spark, "history-dedup"), "history", 1))
 
 
 def price_trend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +116,6 @@ def history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
     computed by reading that version back, so the report describes what was
     written.
     """
-    from ..session import new_run_dir
-
     target = out_dir or new_run_dir(spark, "history-backfill")
     renormalized = N.renormalize_history(_history(spark, data_dir))
     (

@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from ..operators import crawl as K
 from ..operators import extract as X
+from ..session import new_run_dir
 from ..sources.snapshots import latest_full_snapshot
-from ..sources.tables import read_table
+from ..sources.tables import read_table, write_version
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_pages")
 
 
-def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product card of the landed listing pages."""
-    return X.extract_cards(_pages(spark, data_dir))
+def extract_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per product card of the landed listing pages.
+
+    Every page is parsed once, into ``parsed_pages``. ``page_card_counts``
+    reports each page's number of cards, so pages without any stand out.
+    """
+    root = out_dir or new_run_dir(spark, "cards")
+    parsed = spark.read.parquet(write_version(X.parsed_listing_pages(_pages(spark, data_dir)), root, "parsed_pages", 1))
+    write_version(X.page_card_counts(parsed), root, "page_card_counts", 1)
+    return X.cards_of(parsed)
 
 
 def classify_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +101,6 @@ def initial_catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None
     (default: a fresh folder in the shared work folder), then reports unit
     coverage per store and category from what was written.
     """
-    from ..session import new_run_dir
-
     pages = _pages(spark, data_dir)
     categories = read_table(spark, data_dir, "category_dim")
     found = X.discover_categories(pages, categories).select("store", "category").distinct()

@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from ..operators import history as H
 from ..operators import quality as Q
+from ..session import new_run_dir
 from ..sources import snapshots as S
-from ..sources.tables import read_table
+from ..sources.tables import read_table, write_version
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshot_rows")
 
 
-def typed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot text rows typed into catalog rows."""
-    return S.typed_snapshot(_rows(spark, data_dir))
+def typed_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Snapshot text rows typed into catalog rows.
 
-
-def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: rows and rows with a null SKU or name."""
-    return S.validation_report(_rows(spark, data_dir))
+    ``validation``, written in the same run, counts each file's rows and
+    those without a SKU or name.
+    """
+    rows = _rows(spark, data_dir)
+    write_version(S.validation_report(rows), out_dir or new_run_dir(spark, "typed-snapshot"), "validation", 1)
+    return S.typed_snapshot(rows)
 
 
 def latest_full_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,6 @@ def snapshot_export(spark: SparkSession, data_dir: str, run_id: str = "export",
     ``<out_dir>/json/run_id=<run_id>``. An empty input writes nothing and
     returns no rows.
     """
-    from ..session import new_run_dir
-
     target = out_dir or new_run_dir(spark, "snapshot-export")
     snapshot = S.latest_full_snapshot(_rows(spark, data_dir)).select(*S.EXPORT_COLUMNS)
     csv_path, json_path = f"{target}/csv/run_id={run_id}", f"{target}/json/run_id={run_id}"
@@ -82,13 +82,12 @@ def catalog_partition_overwrite(spark: SparkSession, data_dir: str, out_dir: str
     dynamic partition overwrite replaces exactly the partitions they touch;
     writing them twice gives the same table.
     """
-    from ..session import new_run_dir
-
     cols = ["file_store", "category", "file_name", "line_no", "sku", "name", "bulk_price", "single_price", "scraped_at"]
     rows = _rows(spark, data_dir)
     table = f"{out_dir or new_run_dir(spark, 'catalog-table')}/catalog"
     full = S.latest_full_snapshot(rows)
-    full.select(*cols).write.mode("errorifexists").partitionBy("file_store", "category").parquet(table)
+    keyed, keys = _with_partition_keys(full.select(*cols), ["file_store", "category"])
+    keyed.write.mode("errorifexists").partitionBy(*keys).parquet(table)
     newest = S.newest_category_files(rows)
     stamps = S.latest_full_files(rows).select("file_store", "full_stamp")
     later = newest.join(stamps, "file_store").where(F.col("run_stamp") > F.col("full_stamp"))
@@ -98,14 +97,25 @@ def catalog_partition_overwrite(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(table).select(*cols)
 
 
+def _with_partition_keys(df: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with a key column to partition by for each of ``columns``, and the keys' names.
+
+    A folder name can't tell an empty text from null, nor a number from text,
+    so the columns themselves stay in the files.
+    """
+    keys = {f"{c}_key": F.concat(F.lit("_"), F.col(c)) for c in columns}
+    return df.withColumns(keys), list(keys)
+
+
 def overwrite_partitions(fresh: DataFrame, path: str, partition_cols: list[str]) -> bool:
     """Replace exactly the partitions present in ``fresh``; an empty set changes nothing."""
     if fresh.isEmpty():
         return False
+    keyed, keys = _with_partition_keys(fresh, partition_cols)
     (
-        fresh.write.mode("overwrite")
+        keyed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
+        .partitionBy(*keys)
         .parquet(path)
     )
     return True
@@ -118,8 +128,6 @@ def append_history(spark: SparkSession, data_dir: str, table_dir: str | None = N
     only appended: loading a file twice duplicates its rows by design, and
     existing rows are never rewritten.
     """
-    from ..session import new_run_dir
-
     table = f"{table_dir or new_run_dir(spark, 'history-table')}/history"
     history = read_table(spark, data_dir, "price_history")
     if not _exists(spark, table):

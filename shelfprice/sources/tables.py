@@ -1,4 +1,4 @@
-"""Reading the named Parquet tables of a data folder.
+"""Reading the named Parquet tables of a data folder, and writing versions of new ones.
 
 A data folder holds one Parquet dataset per table (``<name>.parquet``).
 Parquet carries its schema, so nothing is inferred; filters and column
@@ -22,3 +22,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder as a DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def write_version(df: DataFrame, root: str, name: str, version: int) -> str:
+    """Write ``df`` as version ``version`` of dataset ``name`` under ``root``."""
+    path = f"{root}/{name}/version={version}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
