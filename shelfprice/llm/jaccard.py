@@ -32,7 +32,7 @@ from shelfprice.session import ensure_checkpoint_dir
 SIMILAR_PERCENT = 80
 CHUNK_SETS = 100  # sets of one chunk of a block; a prefix tree holds two chunks
 BROADCAST_SETS = 4_000_000  # ids of 16 bytes; more are joined by a shuffle of the texts
-BUFFERED = 1 << 21  # shingles that a task gathers before it passes them on
+BUFFERED = 1 << 20  # shingles that a task gathers before it passes them on
 
 
 def _key(shingles: np.ndarray) -> int:
