@@ -32,7 +32,7 @@ GENERATIONS = 8
 CACHED_WORDS = 500_000
 
 # Between a letter or digit and one of these the tokenizer always parts a word.
-_SEAM = re.compile(r"(?<=[^\W_])(?=[.,;:!?#$%&*()])")
+_SEAM = re.compile(r"(?=[.,;:!?#$%&*()])(?<=[^\W_])")
 # White space for str.split that the tokenizer takes as symbols.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 # Texts with other letters, or with one that gains a mark in lower case, are parted at white space only.
@@ -59,10 +59,9 @@ class WordCache(dict):
     def add(self, words: set[str]) -> None:
         """Encode new words; those of letters only go as one text, which is cut after each word's end."""
         plain = [word for word in words if word.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, dtype="<u4")
-        ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist() if len(ids) else []
+        data = self.encode([" ".join(plain)])[0]
+        ends = (4 * (np.flatnonzero(self.ends[np.frombuffer(data, dtype="<u4")]) + 1)).tolist()
         if len(ends) == len(plain):
-            data = ids.tobytes()
             self.update(zip(plain, map(data.__getitem__, map(slice, [0, *ends], ends))))
             words = words.difference(plain)
         rest = list(words)
