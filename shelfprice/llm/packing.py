@@ -10,6 +10,7 @@ each island hands its best packing on to the cell's other islands.
 from __future__ import annotations
 
 import json
+import os
 import random
 import re
 from bisect import bisect_left, insort
@@ -78,16 +79,18 @@ class WordCache(dict):
         if len(self) > CACHED_WORDS:
             self.older = dict(self)
             self.clear()
-        missing = set().union(*words).difference(self)
-        known = missing.intersection(self.older)
-        self.update({word: self.older[word] for word in known})
-        self.add(missing - known)
+        # Look the words up one by one: set.difference and set.intersection would walk the whole cache.
+        missing = {word for word in set().union(*words) if word not in self}
+        known = {word: self.older[word] for word in missing if word in self.older}
+        self.update(known)
+        self.add(missing.difference(known))
         return [b"".join(map(self.__getitem__, w)) if w or not text.strip() else self.encode([text])[0] for w, text in zip(words, texts)]
 
 
 @lru_cache(maxsize=1)
 def _word_cache(description: str) -> WordCache:
     """One cache for all tasks of a worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps every core busy with tasks already
     return WordCache(Tokenizer.from_str(description))
 
 
