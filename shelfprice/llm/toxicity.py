@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,17 +123,16 @@ def score_toxicity(documents: DataFrame, model: Model, threshold: float = TOXIC_
     columns = [c for c in documents.columns if c not in ("score", "predicted")]
     kept = documents.select(*columns)
 
-    @F.pandas_udf("double")
-    def score(texts):
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
         weights = np.zeros(1 << FEATURE_BITS)
         weights[model.features] = model.weights
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
         totals = np.full(len(column), model.bias)
         for first, _, owner, found in each_features(column):
             heavy = weights[found] != 0
             pairs = np.unique(np.stack([owner[heavy], found[heavy]]), axis=1)  # a feature counts once a text
             np.add.at(totals, first + pairs[0], weights[pairs[1]])
-        return pd.Series(_score(totals))
+        return pa.array(_score(totals))
 
     scored = kept.withColumn("score", score(F.coalesce(F.col("text").cast("string"), F.lit(""))))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
