@@ -75,7 +75,10 @@ def shared_counts(documents: DataFrame, parts: int, percent: int, width: int) ->
     more entries than there are tasks, however common it is.
     """
 
-    def passed_on(shingles: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def passed_on(held: list[np.ndarray], owners: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        shingles, keys = np.concatenate(held), np.concatenate(owners)
+        held.clear()
+        owners.clear()
         order = np.lexsort((keys, shingles))
         shingles, keys = shingles[order], keys[order]
         new = np.append(True, (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1]))
@@ -102,14 +105,14 @@ def shared_counts(documents: DataFrame, parts: int, percent: int, width: int) ->
         for batch in batches:
             for s in each_shingle_set(batch.column(0), width):
                 if len(s):
-                    held.append(s[: _probes(len(s), percent)])
+                    held.append(s[: _probes(len(s), percent)].copy())  # a view would keep the whole set
                     keys.append(np.full(len(held[-1]), _key(s)))
                     size += len(held[-1])
                 if size >= BUFFERED:
-                    yield from passed_on(np.concatenate(held), np.concatenate(keys))
-                    held, keys, size = [], [], 0
+                    yield from passed_on(held, keys)
+                    size = 0
         if size:
-            yield from passed_on(np.concatenate(held), np.concatenate(keys))
+            yield from passed_on(held, keys)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blobs: list[list[bytes]] = [[], [], [], []]
@@ -118,6 +121,7 @@ def shared_counts(documents: DataFrame, parts: int, percent: int, width: int) ->
                 blobs[k] += batch.column(column).to_pylist()
         shingles = np.frombuffer(b"".join(blobs[0]), dtype=np.uint64)
         keys, hit_keys, hits = (np.frombuffer(b"".join(x), dtype=np.int64) for x in blobs[1:])
+        blobs, batch = [], None  # free the pieces before sorting
         order = np.argsort(shingles, kind="stable")
         shingles, keys = shingles[order], keys[order]
         edges = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])) if len(shingles) else np.zeros(0, dtype=np.int64)

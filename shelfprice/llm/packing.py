@@ -117,6 +117,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, longest: int = SEQUE
                 yield pa.RecordBatch.from_arrays([
                     pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))
                 ], ["doc_id", "piece", "start", "length", "ids"])
+        cache.older = {}  # an idle worker keeps one generation of words at most
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary",
