@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfprice.session import ensure_checkpoint_dir
+from shelfprice.session import ensure_checkpoint_dir, new_run_dir
 
 SEQUENCE_TOKENS = 2048
 CELL_PIECES = 512
@@ -187,9 +187,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, islands: int
     names are replaced. Equal rows are different pieces. Offsets of a sequence
     start at 0 and leave no gaps. A piece of full length is a sequence of its own.
     """
-    ensure_checkpoint_dir(pieces.sparkSession)
+    spark = pieces.sparkSession
+    ensure_checkpoint_dir(spark)
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset", "_row")]
-    rows = pieces.select(*columns, F.monotonically_increasing_id().alias("_row")).checkpoint()
+    rows = pieces.select(*columns, F.monotonically_increasing_id().alias("_row"))
+    # Compressed and by column, unlike a checkpoint: the search reads only lengths, and token ids are large.
+    path = new_run_dir(spark, "packing") + "/pieces"
+    rows.write.parquet(path, compression="zstd")
+    rows = spark.read.schema(rows.schema).parquet(path)
     loose = rows.where(F.col("length") < capacity).select("_row", F.col("length").cast("int").alias("length"))
     cells = loose.count() // CELL_PIECES + 1
     dealt = loose.groupBy(F.pmod(F.xxhash64("_row"), F.lit(cells)).alias("cell")).agg(

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfprice.llm import jaccard, lines, mixing, packing, queries, toxicity
 
 ODD = [
@@ -96,6 +97,21 @@ def test_packing_keeps_all_tokens(spark, sf0001):
     assert len(sequences) <= 1.03 * total / 2048 + 1
 
 
+def test_corpus_holds_the_tokens_of_every_text(spark):
+    texts = ["one two three", "one two three", "Another text, of the same document.", "word " * 5000, None]
+    docs = spark.createDataFrame([(1, text) for text in texts], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
+    sequences = defaultdict(dict)
+    for r in corpus_pipeline.pack(spark, docs, "").collect():
+        assert len(r.ids) == 4 * r.length
+        sequences[r.sequence_id][r.offset] = np.frombuffer(r.ids, dtype="<u4").tolist()
+    tokens = Counter(t for places in sequences.values() for ids in places.values() for t in ids)
+    assert tokens == Counter(t for text in texts for t in [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0])
+    short = [tokenizer.encode(text, add_special_tokens=False).ids + [0] for text in texts[:3]]
+    held = [ids for places in sequences.values() for ids in places.values()]
+    assert all(held.count(ids) == short.count(ids) for ids in short)
+
+
 def test_cached_words_equal_direct_encoding():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
     texts = ["Don't stop, it's 'S a'll <|endoftext|>! x_,y ²,3 J\u030c İ,İ ΣΑΣ. ñ,Ñ “q”,a ß!ẞ", "a\x1cb", "\xa0 \x85", "é,É ,,, a,b,c 1,000.5", "", "a|b|c ###, x###,"]
