@@ -147,10 +147,17 @@ def test_boilerplate_lines_go_and_content_stays(spark):
     got = {r.doc_id: (r.text, r.dropped_lines) for r in lines.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()}
     assert got[3] == ("Text 3\n\nown 3 line that is much longer than the menu", 1)
     assert got[100] == ("Menu\nText of another host", 0)
-    assert got[101] == ("Menu", 0)  # nothing but boilerplate: a repeated page
+    assert got[101] == ("", 1)  # nothing but boilerplate
     assert got[102] == (None, 0)
 
 
+def test_boilerplate_goes_from_short_pages_and_copies_keep_their_content(spark):
+    notice = "A notice on the use of this site that is longer than most of its pages"
+    pages = [(i, f"{notice}\nOwn {i}\n{notice}", "site") for i in range(40)] + [(i, "Copied\ncontent", "site") for i in range(40, 60)]
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in lines.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()}
+    assert got == {i: (f"Own {i}", 2) if i < 40 else ("Copied\ncontent", 0) for i in range(60)}
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     root = os.path.join(os.path.dirname(sf001), "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
