@@ -2,8 +2,10 @@
 
 Markup is stripped to lines, one for each block of text. A part that is no
 article by its element or its class (menus, forms, comments and so on) leaves
-empty lines. Text lengths are summed over a sliding window of lines: the text
-begins where the sums surge and ends where they dive.
+empty lines. Text lengths are summed over a sliding window of lines: a run of
+text begins where the sums surge and ends where they dive. The article is the
+run with the most text and those that belong to it; article elements settle
+its limits unless a longer run stands outside them.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines
+SENTENCE_ENDS = tuple(".!?:;…。！？।؟")
+CLOSING = "\"'”’»)] "
 
 # Elements whose content is not shown as text of a page.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
@@ -52,7 +56,8 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line | None] = []
-        self.articles: set[int] = set()
+        self.articles: dict[int, str] = {}  # number and name of the elements that mark an article
+        self.roots: set[int] = set()
         self.open: list[tuple[str, int, bool]] = []  # element, its number, whether it cuts its content
         self.parts: list[str] = []
         self.linked = self.links = self.cut = self.count = 0
@@ -76,7 +81,9 @@ class PageLines(HTMLParser):
             self._end_line() if tag not in INLINE else None
             self.lines += [None] * WINDOW
         if tag in ARTICLE and not self.cut:
-            self.articles.add(self.count)
+            self.articles[self.count] = tag
+        if tag in ("html", "body"):
+            self.roots.add(self.count)
         self.cut += cuts
         self.open.append((tag, self.count, cuts))
 
@@ -128,16 +135,27 @@ class PageLines(HTMLParser):
         self._end_line()
 
 
+def _article(page: PageLines, lengths: list[int]) -> list[int]:
+    """The lines that article elements mark as the article.
+
+    Every article element is a text of its own, and so is what main holds
+    beside several of them: of more than one, that with the most text counts.
+    """
+    parts: dict[int | None, list[int]] = {}
+    for i, line in enumerate(page.lines):
+        if line and not page.articles.keys().isdisjoint(line.parents):
+            parts.setdefault(next((n for n in line.parents if page.articles.get(n) == "article"), None), []).append(i)
+    if len(parts.keys() - {None}) > 1:
+        return max(parts.values(), key=lambda part: (sum(lengths[i] for i in part), sum(len(page.lines[i].text) for i in part)))
+    return sorted(i for part in parts.values() for i in part)
+
+
 def main_text(html: str) -> str:
     """The article of a page, its blocks joined by line feeds; empty if there is none."""
     page = PageLines()
     page.feed(html)
     page.close()
     lines = page.lines
-    if page.articles:
-        inside = [line for line in lines if line and page.articles.intersection(line.parents)]
-        if inside:
-            return "\n".join(line.text for line in inside)
     lengths = [len(line.text) - min(line.linked, len(line.text)) if line else 0 for line in lines]
     sums = [sum(lengths[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lengths))]
     runs, start = [], None
@@ -147,16 +165,39 @@ def main_text(html: str) -> str:
         elif not total and start is not None:
             runs.append((start, i))  # dive
             start = None
+    marked = _article(page, lengths)
+    if marked:
+        held, most = set(marked), sum(lengths[i] for i in marked)
+        # a longer run elsewhere means that the elements mark something else, such as a teaser
+        if all(sum(lengths[i] for i in range(a, b) if i not in held) <= most for a, b in runs):
+            return "\n".join(lines[i].text for i in marked)
     if not runs:
         return ""
-    a, b = max(runs, key=lambda run: sum(lengths[run[0] : run[1]]))
+    core = max(runs, key=lambda run: sum(lengths[run[0] : run[1]]))
+    around = {n for line in lines[core[0] : core[1]] if line for n in line.parents}
+    peak = max(sums[core[0] : core[1]])
+
+    def belongs(run: tuple[int, int]) -> bool:
+        """Whether a part that was cut out, such as an advert, only interrupts the article before or after this run."""
+        if 2 * max(sums[run[0] : run[1]]) >= peak:
+            return True
+        own = [line for line, length in zip(lines[run[0] : run[1]], lengths[run[0] : run[1]]) if length]
+        return any(line.text.rstrip(CLOSING)[-1:] in SENTENCE_ENDS and not (around - page.roots).isdisjoint(line.parents) for line in own)
+
+    content = [run for run in runs if run == core or belongs(run)]
+    homes = {_home(lines, lengths, core)} | {_home(lines, lengths, run) for run in content} - around - {0}
+    a, b = content[0][0], content[-1][1]
+    return "\n".join(line.text for i, line in enumerate(lines) if line and (0 in homes or not homes.isdisjoint(line.parents) or (a <= i < b and lengths[i])))
+
+
+def _home(lines: list[Line | None], lengths: list[int], run: tuple[int, int]) -> int:
+    """The element that directly holds most of a run's text; 0 is the page."""
     weight: dict[int, int] = {}
-    for line, length in zip(lines[a:b], lengths[a:b]):
+    for line, length in zip(lines[run[0] : run[1]], lengths[run[0] : run[1]]):
         if line:
             home = line.parents[-1] if line.parents else 0
             weight[home] = weight.get(home, 0) + length
-    home = max(weight, key=weight.get)  # an advert may split the article: its other runs stand in the same element
-    return "\n".join(line.text for i, line in enumerate(lines) if line and (home in line.parents or home == 0 or (a <= i < b and lengths[i])))
+    return max(weight, key=weight.get)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,12 @@ FRAMED = """<html><head><title>T</title><style>p{}</style></head><body><div clas
 @pytest.mark.parametrize(("html", "text"), [
     (FRAMED, "Title\nFirst paragraph with enough text to matter.\nSecond é <part> that goes on.\nEnd."),
     ("<main><header><h1>T</h1></header><p>a<ul><li>x<li>y</ul><div class='comments'><p>c</div><p>z</main><footer>f", "T\na\nx\ny\nz"),
+    ("<body><div><section><p>The first and longer part of the article.</section><div class=ad>Buy!</div><section><p>The second part.</section></div><nav>menu</nav><div>Imprint</div>",
+     "The first and longer part of the article.\nThe second part."),
+    ("<body><div><p>The first part, which is a long one.</div><div class=ad>Buy!</div><div><p>The second part is as long</div>",
+     "The first part, which is a long one.\nThe second part is as long"),
+    ("<main><h1>News</h1><article><p>Short teaser.</article><article><p>The story that this page is about.</article></main>", "The story that this page is about."),
+    ("<div><p>The story of this page, in a plain element.</div><nav>menu</nav><article><p>A teaser.</article>", "The story of this page, in a plain element."),
     ("<nav>only a menu</nav>", ""), ("plain &amp; short", "plain & short"), ("", ""),
 ])
 def test_main_text(html, text):
