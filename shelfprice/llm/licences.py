@@ -17,19 +17,75 @@ WINNOW = 2  # of this many neighbouring fingerprints the smallest is kept
 BAND = 4  # words, at the most, that a notice may be ahead of or behind its template
 LEAST_COVERAGE = 0.8
 
-# Notices and opening passages of common licences, by SPDX identifier where there is one.
+_GNU_NOTICE = "it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+_GNU_ONLY = "it under the terms of the GNU {} version {} as published by the Free Software Foundation"
+_GNU = {  # name, version and the date in the licence's title
+    "GPL-1.0": ("General Public License", "1", "February 1989"),
+    "GPL-2.0": ("General Public License", "2", "June 1991"),
+    "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
+}
+_CC = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+_AS_IS = "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
+
+# Notices of common licences and the titles or opening passages of their texts, by SPDX identifier where there is one.
 TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    "MIT": ("Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",),
-    "GPL-2.0-or-later": ("it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",),
-    "GPL-3.0-or-later": ("it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    ),
+    "MIT": (
+        "Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software "
+        "without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies "
+        "or substantial portions of the Software. " + _AS_IS + " IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+        "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    **{
+        name: (f"This work is licensed under the GNU {title}, version {version}", _GNU_ONLY.format(title, version), f"GNU {title} Version {version}, {date}")
+        for name, (title, version, date) in _GNU.items()
+    },
+    **{f"{name}-or-later": (_GNU_NOTICE.format(title, version),) for name, (title, version, _) in _GNU.items()},
+    "GFDL": ("Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License", "GNU Free Documentation License Version"),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "Licensed under the BSD License", "Released under the BSD License"),
+    "ISC": (
+        "Licensed under the ISC License", "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "0BSD": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED AS IS",),
+    "Zlib": ("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    ),
+    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1", "Mozilla Public License Version 1.1 1. Definitions"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    "EPL-1.0": ("made available under the terms of the Eclipse Public License v1.0", "Eclipse Public License - v 1.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE"),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License 2.0", "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE"),
+    "Artistic-1.0": ("The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright Holder maintains some semblance of artistic control",),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means",
+    ),
+    "CC0-1.0": (
+        "Creative Commons Legal Code CC0 1.0 Universal", "Licensed under CC0 1.0", "This work is licensed under a Creative Commons CC0 1.0 Universal License",
+        "has waived all copyright and related or neighboring rights to", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law",
+    ),
+    **{
+        f"CC-{code}-{version}": (
+            f"Licensed under CC {code} {version}", f"This work is licensed under a Creative Commons {title} {version} {scope} License",
+            f"the terms and conditions of this Creative Commons {title} {version} {scope} Public License",
+        )
+        for code, title in _CC.items() for version, scope in _CC_VERSIONS.items()
+    },
     "all-rights-reserved": ("All rights reserved",),
 }
 
@@ -44,6 +100,7 @@ class Match(NamedTuple):
     coverage: float
     first: int  # words of the text
     last: int
+    score: int  # matched words less those inserted, missing or different
 
 
 def _templates(texts: dict[str, tuple[str, ...]]) -> list[Template]:
@@ -61,8 +118,8 @@ def fingerprints(templates: list[Template]) -> dict[int, list[tuple[int, int]]]:
     return index
 
 
-def align(text: np.ndarray, template: np.ndarray, band: int) -> tuple[int, int, int]:
-    """Best local alignment within ``band`` words of the diagonal: (matched words, first and end word of text).
+def align(text: np.ndarray, template: np.ndarray, band: int) -> tuple[int, int, int, int]:
+    """Best local alignment within ``band`` words of the diagonal: (matched words, first and end word of text, score).
 
     text is the stretch that lies under the template, with ``band`` words more
     on each side. A match scores 1; a gap or a different word costs 1.
@@ -81,7 +138,7 @@ def align(text: np.ndarray, template: np.ndarray, band: int) -> tuple[int, int,
             if row[j][:2] > best[:2]:
                 best = (*row[j], j + 1)
         above = row
-    return best[1], best[2], best[3]
+    return best[1], best[2], best[3], best[0]
 
 
 def matches(hashes: np.ndarray, marks: np.ndarray, hits: np.ndarray, templates: list[Template], index: dict[int, list[tuple[int, int]]],
@@ -99,10 +156,12 @@ def matches(hashes: np.ndarray, marks: np.ndarray, hits: np.ndarray, templates:
         piece = hashes[max(0, low) : start + len(template) + band]
         if low < 0:  # keep the diagonal where it is
             piece = np.concatenate([np.zeros(-low, dtype=np.uint64), piece])
-        matched, first, end = align(piece, template, band)
+        if np.isin(template, piece).sum() < least * len(template):
+            continue  # too few of its words are there in any order
+        matched, first, end, score = align(piece, template, band)
         if matched >= least * len(template):
-            found.append(Match(templates[number].licence, matched / len(template), low + first, low + end))
-    found.sort(key=lambda m: (-m.coverage * (m.last - m.first), m.first, m.licence))
+            found.append(Match(templates[number].licence, matched / len(template), low + first, low + end, score))
+    found.sort(key=lambda m: (-m.score, m.first, m.licence))
     kept: list[Match] = []
     for match in found:
         if all(match.last <= k.first or match.first >= k.last for k in kept):
@@ -115,7 +174,8 @@ def find_licences(documents: DataFrame, texts: dict[str, tuple[str, ...]] = TEMP
 
     Words are runs of letters and digits in any case. A notice matches when at
     least the share ``least`` of a template's words align with it; of
-    overlapping matches the longest stays. Null and empty texts have none.
+    overlapping matches that with the most words stays, where each word that is
+    inserted, missing or different takes one off. Null and empty texts have none.
     Other columns are ignored.
     """
 

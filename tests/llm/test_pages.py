@@ -64,3 +64,16 @@ def test_licence_notices(spark):
         (1, "Apache-2.0", 2), (2, "MIT", 0), (3, "BSD", 50), (7, "all-rights-reserved", 0), (7, "all-rights-reserved", 3),
     ]
     assert rows[0].notice == "Licensed under the Apache License, Version 2.0" and rows[2].coverage > 0.9
+
+
+def test_related_licences_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0-or-later": gnu.format("General Public License", "2"), "LGPL-2.1-or-later": gnu.format("Lesser General Public License", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("Affero General Public License", "3"), "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal", "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC-BY-NC-SA-3.0": "Licensed under CC BY-NC-SA 3.0",
+    }
+    rows = licences.find_licences(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licence for r in rows] == list(texts)
