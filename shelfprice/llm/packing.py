@@ -4,7 +4,8 @@ Pieces are dealt into cells of a few hundred. In each cell several islands
 evolve packings with a grouping genetic algorithm: a child takes over whole
 well-filled sequences of one parent, drops the other parent's sequences that
 share pieces with them, and best-fits the displaced pieces. After every epoch
-each island hands its best packing on to the cell's other islands.
+each island hands its best packing on to the cell's other islands. At the end
+the loosest sequence of every cell is packed as one piece with those of others.
 """
 
 from __future__ import annotations
@@ -196,6 +197,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, islands: int
     rows.write.parquet(path, compression="zstd")
     rows = spark.read.schema(rows.schema).parquet(path)
     loose = rows.where(F.col("length") < capacity).select("_row", F.col("length").cast("int").alias("length"))
+    places = _places(loose, capacity, islands, epochs)
+    alone = -1 - F.col("_row")
+    return rows.join(places, "_row", "left").select(*columns, F.coalesce("sequence_id", alone).alias("sequence_id"), F.coalesce("offset", F.lit(0).cast("long")).alias("offset"))
+
+
+def _places(loose: DataFrame, capacity: int, islands: int, epochs: int) -> DataFrame:
+    """(_row, sequence_id, offset) of pieces (_row, length); _row is unique."""
     cells = loose.count() // CELL_PIECES + 1
     dealt = loose.groupBy(F.pmod(F.xxhash64("_row"), F.lit(cells)).alias("cell")).agg(
         F.sort_array(F.collect_list(F.struct("_row", "length"))).alias("members"),
@@ -226,11 +234,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, islands: int
     in_order = Window.partitionBy("cell", "_sequence").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select("cell", F.col("_p.members._row").alias("_row"), F.col("_p.members.length").alias("_length"), F.col("_p.packing").alias("_sequence"))
     places = placed.select(
-        "_row", (F.col("cell") * CELL_PIECES * 8 + F.col("_sequence")).alias("sequence_id"),
+        "cell", "_row", "_length", (F.col("cell") * CELL_PIECES * 8 + F.col("_sequence")).alias("sequence_id"),
         F.coalesce(F.sum("_length").over(in_order), F.lit(0)).cast("long").alias("offset"),
     )
-    alone = -1 - F.col("_row")
-    return rows.join(places, "_row", "left").select(*columns, F.coalesce("sequence_id", alone).alias("sequence_id"), F.coalesce("offset", F.lit(0).cast("long")).alias("offset"))
+    if cells == 1:
+        return places.select("_row", "sequence_id", "offset")
+    places = places.checkpoint()
+    filled = places.groupBy("cell", "sequence_id").agg(F.sum("_length").cast("int").alias("length"))
+    loosest = filled.groupBy("cell").agg(F.min(F.struct("length", "sequence_id")).alias("_s")).select(F.col("_s.sequence_id").alias("_row"), "_s.length").checkpoint()
+    merged = _places(loosest, capacity, islands, epochs).checkpoint()
+    # a merged sequence goes by the number of one that it is made of
+    names = merged.groupBy("sequence_id").agg(F.min("_row").alias("_name"))
+    merged = merged.join(names, "sequence_id").select(F.col("_row").alias("sequence_id"), "_name", F.col("offset").alias("_shift"))
+    return places.join(merged, "sequence_id", "left").select(
+        "_row", F.coalesce("_name", "sequence_id").alias("sequence_id"), (F.col("offset") + F.coalesce("_shift", F.lit(0))).alias("offset"),
+    )
 
 
 def _unflat(packing: list[int]) -> Packing:

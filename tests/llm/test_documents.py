@@ -97,6 +97,18 @@ def test_packing_keeps_all_tokens(spark, sf0001):
     assert len(sequences) <= 1.03 * total / 2048 + 1
 
 
+def test_short_pieces_fill_their_sequences(spark):
+    pieces = spark.range(6000).select("id", (10 + F.pmod(F.xxhash64("id"), F.lit(51))).alias("length"))
+    places = defaultdict(list)
+    for r in packing.pack_pieces(pieces).collect():
+        places[r.sequence_id].append((r.offset, r.length))
+    assert sum(map(len, places.values())) == 6000
+    for place in places.values():
+        place.sort()
+        assert [offset for offset, _ in place] == [sum(n for _, n in place[:k]) for k in range(len(place))] and sum(place[-1]) <= 2048
+    assert len(places) <= sum(n for place in places.values() for _, n in place) / 2048 + 2
+
+
 def test_corpus_holds_the_tokens_of_every_text(spark):
     texts = ["one two three", "one two three", "Another text, of the same document.", "word " * 5000, None]
     docs = spark.createDataFrame([(1, text) for text in texts], "doc_id long, text string")
