@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm import article, jaccard, language, licences, lines, mixing, neighbours, packing, topk, toxicity
+from shelfprice.llm import alignment, article, exact, jaccard, language, lexical, licences, lines, mixing, neighbours, packing, topk, toxicity
 from shelfprice.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Model:
@@ -53,8 +55,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,26 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return article.extract_articles(read_table(spark, data_dir, "pages"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return lexical.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact copies, with the hash of its text."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", exact.text_hash(F.col("text")).alias("text_sha256"))
+    return exact.find_copies(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document align, with the hash of their groups."""
+    return alignment_report(read_table(spark, data_dir, "documents"))
+
+
+def alignment_report(documents: DataFrame) -> DataFrame:
+    aligned = alignment.align_tokens(documents, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
