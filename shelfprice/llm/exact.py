@@ -45,36 +45,24 @@ def find_copies(documents: DataFrame) -> DataFrame:
     Other columns stay; columns of the added names are replaced.
     """
     columns = [c for c in documents.columns if c not in ("keep_id", "group_size", "kept", "_hash")]
-    documents = documents.select(*columns)
-    length = F.length(normalised(F.col("text")))
-    beginning = F.xxhash64(length, F.left(normalised(F.col("text")), F.lit(PREFIX_CHARS)))
-    same_length = _repeated(documents, length, "_same_length")
-    candidates = _marked(documents, length, same_length)
-    same_beginning = _repeated(candidates.where("_same_length"), beginning, "_same_beginning")
-    candidates = _marked(candidates, beginning, same_beginning)
+    rows = documents.select(*columns, normalised(F.col("text")).alias("_text"))
+    rows = rows.withColumn("_length", F.length("_text"))
+    rows = _with_repeats(rows, "_length", rows)
+    rows = rows.withColumn("_beginning", F.when(F.col("_length_repeats"), F.xxhash64("_length", F.left("_text", F.lit(PREFIX_CHARS)))))
+    rows = _with_repeats(rows, "_beginning", rows.where("_length_repeats"))
+    candidates = rows.where("_beginning_repeats").select("doc_id", F.sha2("_text", 256).alias("_hash"))
+    groups = candidates.groupBy("_hash").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     # a row that was ruled out gets a key of its own, so that such rows don't meet in one task
-    key = F.when(F.col("_same_length") & F.col("_same_beginning"), text_hash(F.col("text"))).otherwise(F.xxhash64("doc_id").cast("string"))
-    hashed = candidates.select(*columns, key.alias("_hash"))
-    groups = candidates.where("_same_length and _same_beginning").groupBy(text_hash(F.col("text")).alias("_hash")).agg(
-        F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"),
-    ).where("group_size > 1")
+    key = F.when(F.col("_beginning_repeats"), F.sha2("_text", 256)).otherwise(F.xxhash64("doc_id").cast("string"))
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return hashed.join(groups, "_hash", "left").select(
+    return rows.select(*columns, key.alias("_hash")).join(groups, "_hash", "left").select(
         *columns, keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(key, F.lit(SLOTS)).cast("long")
-
-
-def _repeated(rows: DataFrame, key: Column, mark: str) -> DataFrame:
-    """The remainders of all keys that at least two rows share, each with a true ``mark``."""
-    counts = rows.groupBy(key.alias("_key")).count().where("count > 1")
-    return counts.select(_slot(F.col("_key")).alias("_slot"), F.lit(True).alias(mark)).distinct()
-
-
-def _marked(rows: DataFrame, key: Column, repeated: DataFrame) -> DataFrame:
-    """rows with the mark of ``repeated``, null where the key can't repeat."""
-    return rows.withColumn("_slot", _slot(key)).join(F.broadcast(repeated), "_slot", "left").drop("_slot")
+def _with_repeats(rows: DataFrame, key: str, counted: DataFrame) -> DataFrame:
+    """rows with ``<key>_repeats``: true wherever at least two of the counted rows have the row's key, else mostly null."""
+    slot = F.pmod(F.col(key), F.lit(SLOTS)).cast("long").alias("_slot")
+    repeated = counted.groupBy(key).count().where("count > 1").select(slot).distinct().withColumn(f"{key}_repeats", F.lit(True))
+    return rows.select("*", slot).join(F.broadcast(repeated), "_slot", "left").drop("_slot")

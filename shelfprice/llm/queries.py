@@ -109,5 +109,6 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
 def alignment_report(documents: DataFrame) -> DataFrame:
     aligned = alignment.align_tokens(documents, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest))
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(1 + F.length("groups") - F.length(F.replace("groups", F.lit(";"), F.lit(""))))
+    rated = alignment.rate_links(aligned.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256"), n_groups.cast("long").alias("n_groups")))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
