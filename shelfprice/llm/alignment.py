@@ -33,7 +33,7 @@ from shelfprice.session import new_run_dir
 
 RANGE_CHARS = 1 << 16
 JOINED_AT_ONCE = 16
-SLICE_CHARS = 1 << 23  # texts tokenized at once
+SLICE_CHARS = 1 << 21  # texts tokenized at once
 
 # Before a blank that follows no white space both tokenizers end a token, and what follows
 # is cut the same whatever comes before. No text ends in such a blank here, because the

@@ -50,10 +50,11 @@ def find_copies(documents: DataFrame) -> DataFrame:
     rows = _with_repeats(rows, "_length", rows)
     rows = rows.withColumn("_beginning", F.when(F.col("_length_repeats"), F.xxhash64("_length", F.left("_text", F.lit(PREFIX_CHARS)))))
     rows = _with_repeats(rows, "_beginning", rows.where("_length_repeats"))
-    candidates = rows.where("_beginning_repeats").select("doc_id", F.sha2("_text", 256).alias("_hash"))
+    whole = F.coalesce(F.sha2("_text", 256), F.lit(""))  # never null, see below
+    candidates = rows.where("_beginning_repeats").select("doc_id", whole.alias("_hash"))
     groups = candidates.groupBy("_hash").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     # a row that was ruled out gets a key of its own, so that such rows don't meet in one task
-    key = F.when(F.col("_beginning_repeats"), F.sha2("_text", 256)).otherwise(F.xxhash64("doc_id").cast("string"))
+    key = F.when(F.col("_beginning_repeats"), whole).otherwise(F.xxhash64("doc_id").cast("string"))
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return rows.select(*columns, key.alias("_hash")).join(groups, "_hash", "left").select(
         *columns, keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -63,6 +64,7 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
 def _with_repeats(rows: DataFrame, key: str, counted: DataFrame) -> DataFrame:
     """rows with ``<key>_repeats``: true wherever at least two of the counted rows have the row's key, else mostly null."""
-    slot = F.pmod(F.col(key), F.lit(SLOTS)).cast("long").alias("_slot")
+    # never null: else the optimizer adds a null check that works the key out once more, for every row
+    slot = F.coalesce(F.pmod(F.col(key), F.lit(SLOTS)), F.lit(-1)).cast("long").alias("_slot")
     repeated = counted.groupBy(key).count().where("count > 1").select(slot).distinct().withColumn(f"{key}_repeats", F.lit(True))
     return rows.select("*", slot).join(F.broadcast(repeated), "_slot", "left").drop("_slot")
