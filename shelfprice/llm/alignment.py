@@ -344,8 +344,8 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, totals = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                some, n = np.unique(_links(batch.column(0).slice(first, 1000))[0], return_counts=True)
+            for first in range(0, len(batch), 500):
+                some, n = np.unique(_links(batch.column(0).slice(first, 500))[0], return_counts=True)
                 pairs, places = np.unique(np.concatenate([pairs, some]), return_inverse=True)
                 sums = np.zeros(len(pairs), dtype=np.int64)
                 np.add.at(sums, places, np.concatenate([totals, n]))
@@ -361,10 +361,12 @@ def rate_links(aligned: DataFrame) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links, limits = _links(batch.column("links"))
-            places = np.searchsorted(pairs, links)
-            sums = (np.diff(np.concatenate([[0], np.cumsum(some[places])])[limits]) for some in (best, totals))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (np.diff(limits), *sums))], [*batch.schema.names, "n_links", "n_best", "count_sum"])
+            for first in range(0, len(batch), 500):
+                some = batch.slice(first, 500)
+                links, limits = _links(some.column("links"))
+                places = np.searchsorted(pairs, links)
+                sums = (np.diff(np.concatenate([[0], np.cumsum(rated[places])])[limits]) for rated in (best, totals))
+                yield pa.RecordBatch.from_arrays([*some.columns, *map(pa.array, (np.diff(limits), *sums))], [*some.schema.names, "n_links", "n_best", "count_sum"])
 
     schema = T.StructType([*aligned.schema, *(T.StructField(name, T.LongType()) for name in ("n_links", "n_best", "count_sum"))])
     return aligned.mapInArrow(rate, schema)
