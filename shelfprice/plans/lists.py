@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import history as H
 from ..operators import lists as L
+from ..operators.cost_of_living import cost_of_living_index as index_costs
+from ..operators.substitutes import substitute_unpriced_items as find_substitutes
 from ..sources.tables import read_table
 
 
@@ -70,3 +72,13 @@ def basket_best_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the single store that prices the whole current list cheapest."""
     view = _view(spark, data_dir)
     return L.basket_best_store(L.price_basket(_lines(spark, data_dir), view), view)
+
+
+def cost_of_living_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per store of what its users keep on their lists."""
+    return index_costs(_lines(spark, data_dir), _history(spark, data_dir))
+
+
+def substitute_unpriced_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listed product without a price, the most similar one with a price."""
+    return find_substitutes(_lines(spark, data_dir), _view(spark, data_dir))

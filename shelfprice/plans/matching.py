@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import matching as M
+from ..operators.deals import deal_history as follow_deals
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 
@@ -25,3 +26,8 @@ def price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched product, how far sealed-case prices differ between stores."""
     ensure_checkpoint_dir(spark)
     return M.price_dispersion(M.match_products(read_table(spark, data_dir, "price_history")))
+
+
+def deal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each store sold a product far below the other stores' median."""
+    return follow_deals(read_table(spark, data_dir, "market_prices"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import history as H
 from ..operators import quality as Q
+from ..operators.changes import catalog_changes as compare_versions
 from ..session import new_run_dir
 from ..sources import snapshots as S
 from ..sources.tables import read_table, write_version
@@ -42,6 +43,11 @@ def replace_category(spark: SparkSession, data_dir: str, category: str = "bebida
     return S.replace_category(_rows(spark, data_dir), category)
 
 
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each full snapshot changed against the store's one before it."""
+    return compare_versions(_rows(spark, data_dir))
+
+
 def catalog_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot file: missing SKUs, missing bulk prices, duplicated SKUs."""
     return Q.catalog_quality(S.typed_snapshot(_rows(spark, data_dir)))

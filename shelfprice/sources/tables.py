@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "category_dim", "price_history", "shop_pages", "snapshot_rows", "refresh_log",
-    "sample_baseline", "list_actions", "search_log",
+    "sample_baseline", "list_actions", "search_log", "market_prices", "search_picks", "option_pages",
 )
 
 
