@@ -40,6 +40,10 @@ MARKED = {
     "comment", "comments", "disqus", "replies", "respond", "footer", "header", "masthead", "topbar", "copyright", "dialog", "alert", "form", "hidden",
 }
 ARTICLE = {"article", "main"}
+# Open elements of these names end with the next one, as long as that stands in the same list or table.
+_BLOCKS = {"ul", "ol", "div", "article", "main", "section", "td", "blockquote", "nav", "aside", "footer", "header", "form"}
+ENDED_BY_NEXT = {"p": _BLOCKS, "li": _BLOCKS, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
+DEEPEST = 256  # elements inside each other; deeper ones count as following each other, so a line's parents are few
 KEPT_WHOLE = ARTICLE | {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -73,8 +77,10 @@ class PageLines(HTMLParser):
             self._end_line()
         if tag in VOID:
             return
-        if tag == "p" or tag == "li":  # a new one ends an open one
-            self._close(tag, within={"ul", "ol", "div", "article", "main", "section", "td", "blockquote", "nav", "aside", "footer", "header", "form"})
+        if tag in ENDED_BY_NEXT:
+            self._close(tag, within=ENDED_BY_NEXT[tag])
+        if len(self.open) == DEEPEST:
+            self.cut -= self.open.pop()[2]
         self.count += 1
         cuts = tag in HIDDEN or self._marked(tag, attrs)
         if cuts and not self.cut:

@@ -170,10 +170,12 @@ def mix_sources(documents: DataFrame, **settings) -> DataFrame:
 
     A text taken whole stays as it is; cuts keep the white space between
     words. n_chars, if there, follows the text. Texts without words are in no
-    block and so in no mix.
+    block and so in no mix. Of rows that repeat a doc_id the longest is mixed.
+    Columns named _spans, _repeat and _place are left out.
     """
     _, spans = mixed_spans(documents, **settings)
-    taken = spans.groupBy("doc_id", "repeat").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans"))
+    documents = _longest_of_each(documents)
+    taken = spans.withColumnRenamed("repeat", "_repeat").groupBy("doc_id", "_repeat").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -190,8 +192,18 @@ def mix_sources(documents: DataFrame, **settings) -> DataFrame:
             out.append(text if whole else "\n".join(text[limits[a][0] : limits[min(b, len(limits)) - 1][1]] for a, b in joined if a < len(limits)))
         return pd.Series(out)
 
-    columns = [c for c in documents.columns if c not in ("_spans", "repeat")]
+    columns = [c for c in documents.columns if c not in ("_spans", "_repeat", "_place")]
     mixed = documents.select(*columns).where("text is not null").join(taken, "doc_id").withColumn("text", cut(F.col("text").cast("string"), "_spans"))
     if "n_chars" in columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
     return mixed.select(*columns)
+
+
+def _longest_of_each(documents: DataFrame) -> DataFrame:
+    """One row for each doc_id: that with the most words, then the last source and text."""
+    repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    words = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD))
+    first = Window.partitionBy("doc_id").orderBy(F.desc(words), F.desc("source"), F.desc("text"))
+    several = documents.join(repeated, "doc_id", "left_semi").withColumn("_place", F.row_number().over(first)).where("_place = 1")
+    # without repeated ids, the usual case, the second part is empty and no text is moved
+    return documents.join(repeated, "doc_id", "left_anti").unionByName(several.select(*documents.columns))

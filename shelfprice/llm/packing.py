@@ -85,7 +85,7 @@ class WordCache(dict):
         known = {word: self.older[word] for word in missing if word in self.older}
         self.update(known)
         self.add(missing.difference(known))
-        return [b"".join(map(self.__getitem__, w)) if w or not text.strip() else self.encode([text])[0] for w, text in zip(words, texts)]
+        return [b"".join(map(self.__getitem__, w)) if w or not text else self.encode([text])[0] for w, text in zip(words, texts)]
 
 
 @lru_cache(maxsize=1)

@@ -8,6 +8,8 @@ significant digit of the sums downward.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfprice.llm.vectors import search_blocks, usable_vectors
 
 STEPS = 64  # a component x counts as floor(STEPS * x)
-LARGEST = 1 << 24  # scores of quantised components up to this fit 64 bits
+EXACT = 1 << 53  # whole numbers up to this are exact as doubles
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -86,21 +88,30 @@ class BitSlicedIndex:
             else:
                 sure, certain, tied = sure | higher, certain + count, tied & ~bitmap
         rows = np.concatenate([_rows(sure), _rows(tied)[: k - certain]])  # rows still tied have equal sums
-        total = np.zeros(len(rows), dtype=np.int64)
-        for place, bitmap in enumerate(digits):
-            total += ((bitmap[rows // 64] >> (rows % 64).astype(np.uint64)) & np.uint64(1)).astype(np.int64) << place
-        return rows, total + added
+        # What leaves 64 bits on the way comes back with the last sum, for the result fits them.
+        total = np.full(len(rows), added % (1 << 64), dtype=np.uint64)
+        for place, bitmap in enumerate(digits[:64]):
+            total += ((bitmap[rows // 64] >> (rows % 64).astype(np.uint64)) & np.uint64(1)) << np.uint64(place)
+        return rows, total.view(np.int64)
 
 
 def top_inner_products(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score) for the rows whose vec_id is divisible by ``every``, against all other rows.
 
     Score is the inner product of the quantised vectors. Rows whose vector is
-    null or empty, holds a null or non-finite component, or one too large for
-    exact 64-bit scores take no part. Other columns are ignored.
+    null or empty, or holds a null or non-finite component, take no part. Nor do
+    those with a component so large that scores could leave 64 bits, if the
+    table has two rows whose score could. Each row of a repeated vec_id is a
+    candidate; as queries they are ranked together. Other columns are ignored.
     """
     quantised = usable_vectors(embeddings).select("vec_id", F.transform("v", lambda x: F.floor(x * STEPS).cast("double")).alias("v"))
-    quantised = quantised.where(F.forall("v", lambda x: F.abs(x) <= LARGEST))
+    largest = F.array_max(F.transform("v", F.abs))
+    sizes = quantised.select(largest.alias("largest"))
+    top = [row.largest for row in sizes.orderBy(F.desc("largest")).limit(2).collect()]
+    width = quantised.agg(F.max(F.size("v"))).first()[0]
+    if top and (top[0] > EXACT or width * int(top[0]) * int(top[-1]) >= 1 << 63):
+        most = min(EXACT, math.isqrt(((1 << 63) - 1) // width))
+        quantised = quantised.where(F.forall("v", lambda x: F.abs(x) <= most))
 
     def search(ids, rows, asked, asking):
         index = BitSlicedIndex(rows.astype(np.int64))

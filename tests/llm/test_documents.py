@@ -176,3 +176,17 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     rows = queries.toxic_documents(spark, root).where("held_out").join(labels, "doc_id").collect()
     hits = sum(r.predicted and r.toxic for r in rows)
     assert hits >= 0.7 * sum(r.toxic for r in rows) and hits >= 0.9 * sum(r.predicted for r in rows)
+
+
+def test_control_characters_have_tokens(spark):
+    docs = spark.createDataFrame([(1, "\x1c"), (2, "\x1d \x1e"), (3, " \n ")], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
+    got = {r.doc_id: r.length for r in packing.token_pieces(docs, queries.tokenizer_file()).collect()}
+    assert got == {r.doc_id: len(tokenizer.encode(r.text, add_special_tokens=False).ids) + 1 for r in docs.collect()}
+    assert got[1] == 2
+
+
+def test_repeated_documents_are_mixed_once(spark):
+    rows = [(1, "a b c d e", "x", "kept"), (1, "a b", "x", "no"), (1, "a b c d e", "x", "kept"), (2, "f g h", "x", "kept")]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, repeat string"))
+    assert sorted(map(tuple, mixed.collect())) == [(1, "a b c d e", "x", "kept"), (2, "f g h", "x", "kept")]
