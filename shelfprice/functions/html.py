@@ -126,6 +126,11 @@ class PageReader(HTMLParser):
         if card is not None and "data-product-sku" in attr and card["sku_attr"] is None:
             card["sku_attr"] = attr["data-product-sku"]
         if tag == "a":
+            # a new link ends one that was left open
+            if card is not None:
+                self._finish_link(card)
+            if self._nav_link is not None:
+                self._finish_nav_link()
             href = attr.get("href", "")
             if card is not None and card.get("_open_link") is None and card["name"] is None and not void:
                 el.link = {"href": href, "parts": []}
