@@ -202,8 +202,9 @@ def mix_sources(documents: DataFrame, **settings) -> DataFrame:
 def _longest_of_each(documents: DataFrame) -> DataFrame:
     """One row for each doc_id: that with the most words, then the last source and text."""
     repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return documents  # the usual case, in which no text is moved
     words = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD))
     first = Window.partitionBy("doc_id").orderBy(F.desc(words), F.desc("source"), F.desc("text"))
     several = documents.join(repeated, "doc_id", "left_semi").withColumn("_place", F.row_number().over(first)).where("_place = 1")
-    # without repeated ids, the usual case, the second part is empty and no text is moved
     return documents.join(repeated, "doc_id", "left_anti").unionByName(several.select(*documents.columns))
