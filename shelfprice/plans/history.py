@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ..operators import history as H
 from ..operators import normalize as N
 from ..operators import quality as Q
-from ..session import new_run_dir
+from ..operators.periods import product_periods as condense
+from ..operators.price_levels import store_price_levels as compare_stores
+from ..session import ensure_checkpoint_dir, new_run_dir
 from ..sources.tables import read_table, write_version
 
 DEFAULT_LOOKUP_CATEGORY = "almacen.html"
+MEDIAN_PARTS = 1024
 SHORT_TREND_COLUMNS = ["store", "sku", "obs_id", "bulk_norm", "prev_bulk_norm", "trend", "scraped_at"]
 
 
@@ -20,13 +23,27 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_timestamp(df: DataFrame, column: str):
-    """The lower median of a timestamp column (a value of the column).
+    """The lower median of a timestamp column (a value of the column, null without any).
 
-    Exact (``percentile_disc``); used once per run to choose a parameter.
+    Exact: the range that holds it is cut into ``MEDIAN_PARTS`` parts, whose rows are
+    counted, until the part with the median is one microsecond long. That takes at
+    most six passes over the column and never gathers its values.
     """
-    micros = F.unix_micros(F.col(column).cast("timestamp"))
-    m = df.select(micros.alias("_m")).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _m)").alias("m"))
-    return m.select(F.timestamp_micros(F.col("m").cast("bigint")).cast("timestamp_ntz").alias("m")).first()["m"]
+    times = df.select(F.unix_micros(F.col(column).cast("timestamp")).alias("t")).where("t is not null")
+    low, high, n = times.agg(F.min("t"), F.max("t"), F.count("t")).first()
+    if not n:
+        return None
+    rank = (n + 1) // 2
+    while low < high:
+        width = (high - low) // MEDIAN_PARTS + 1
+        part = F.floor((F.col("t") - low) / F.lit(width)).cast("bigint")
+        inside = times.where(F.col("t").between(low, high))
+        for number, rows in sorted(inside.groupBy(part).count().collect()):
+            if rank <= rows:
+                low, high = low + number * width, min(high, low + (number + 1) * width - 1)
+                break
+            rank -= rows
+    return df.sparkSession.range(1).select(F.timestamp_micros(F.lit(low)).cast("timestamp_ntz")).first()[0]
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +145,15 @@ def history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     written = spark.read.parquet(f"{target}/history")
     return Q.normalization_coverage(written)
+
+
+def product_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The periods in which each product's listing stayed the same, written as a table."""
+    root = out_dir or new_run_dir(spark, "product-periods")
+    return spark.read.parquet(write_version(condense(_history(spark, data_dir)), root, "product_periods", 1))
+
+
+def store_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dear each store is per month, judged by the products it shares with others."""
+    ensure_checkpoint_dir(spark)
+    return compare_stores(read_table(spark, data_dir, "market_prices"))

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import history as H
 from ..operators import lists as L
 from ..operators.cost_of_living import cost_of_living_index as index_costs
+from ..operators.demand import anonymous_demand
+from ..operators.movements import list_movements as log_movements
+from ..operators.pooling import group_purchases as pool_purchases
 from ..operators.substitutes import substitute_unpriced_items as find_substitutes
-from ..sources.tables import read_table
+from ..session import new_run_dir
+from ..sources.tables import read_table, write_version
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +86,26 @@ def cost_of_living_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def substitute_unpriced_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed product without a price, the most similar one with a price."""
     return find_substitutes(_lines(spark, data_dir), _view(spark, data_dir))
+
+
+def list_movements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What every list action did to its item.
+
+    Written as ``list_movements``; actions on unknown products or unlisted items
+    also go to ``list_errors``, for whoever looks after the list's clients.
+    """
+    root = out_dir or new_run_dir(spark, "list-movements")
+    moves = log_movements(_events(spark, data_dir), _history(spark, data_dir))
+    written = spark.read.parquet(write_version(moves, root, "list_movements", 1))
+    write_version(written.where(written.effect.isin("unknown", "ignored")), root, "list_errors", 1)
+    return written
+
+
+def anonymous_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people list, in figures that never rest on fewer than five of them."""
+    return anonymous_demand(_lines(spark, data_dir), _view(spark, data_dir))
+
+
+def group_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loose pieces on people's lists pooled into sealed cases, with each one's saving."""
+    return pool_purchases(_lines(spark, data_dir), read_table(spark, data_dir, "option_pages"), _view(spark, data_dir))

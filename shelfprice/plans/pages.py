@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import crawl as K
 from ..operators import extract as X
+from ..operators.pooling import extract_pack_options as read_packs
 from ..session import new_run_dir
 from ..sources.snapshots import latest_full_snapshot
 from ..sources.tables import read_table, write_version
@@ -118,3 +119,8 @@ def initial_catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None
         F.count_if(unit == "L").alias("n_litre"),
     )
 
+
+
+def extract_pack_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack sizes and sealed-case size of each product card, from the pages' option pickers."""
+    return read_packs(read_table(spark, data_dir, "option_pages"))

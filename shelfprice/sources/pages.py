@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.html import PageReader, card_sku, origin_of
+from ..functions.pickers import card_pack_options
 
 CARD_FIELDS = "card_index int, n_cards int, sku string, name string, product_url string, tokens array<string>"
 TOKEN_FIELDS = "tokens array<string>"
 NAV_FIELDS = "rank int, href string, text string"
+PICKER_FIELDS = "position int, product_id string, sku string, pack_options array<int>"
 _LAYOUT_KEYS = ["li_item_product", "li_product_item", "div_product_item", "sku_attr", "grid_item", "product_product_item"]
 LAYOUT_FIELDS = ", ".join(f"n_{k} int" for k in _LAYOUT_KEYS)
 
@@ -51,6 +53,10 @@ def _layout_rows(url: str, body: str):
     yield tuple(lay[k] for k in _LAYOUT_KEYS)
 
 
+def _picker_rows(url: str, body: str):
+    yield from card_pack_options(body)
+
+
 def _page_pass(rows_of, fields: pa.Schema, carried: list[str]):
     """A mapInArrow function: carried columns repeat for each produced row."""
 
@@ -104,6 +110,11 @@ def read_layout_counts(pages: DataFrame, carry: list[str] = ("page_id",)) -> Dat
     return _apply(pages, _layout_rows, LAYOUT_FIELDS, list(carry))
 
 
+def read_pack_options(pages: DataFrame, carry: list[str] = ("page_id",)) -> DataFrame:
+    """Per page: one row per card with the pack sizes that its option pickers offer."""
+    return _apply(pages, _picker_rows, PICKER_FIELDS, list(carry))
+
+
 def listing_pages(shop_pages: DataFrame) -> DataFrame:
     """Successful listing fetches with a body."""
     return shop_pages.where(
