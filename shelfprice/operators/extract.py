@@ -31,7 +31,11 @@ CRITICAL = ("disponibilidad critica", "disponibilidad crítica")
 
 def parsed_listing_pages(shop_pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One pass over listing pages: a summary row per page plus a row per card."""
-    rows = P.read_cards(P.listing_pages(shop_pages), carry=CARD_META)
+    return placed_cards(P.read_cards(P.listing_pages(shop_pages), carry=CARD_META), page_size)
+
+
+def placed_cards(rows: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Rows of listing pages with their category and each card's position in it."""
     return rows.withColumn("category", last_path_segment("category_url")).withColumn(
         "position", (F.col("page_no") - 1) * page_size + F.col("card_index")
     )
@@ -126,7 +130,12 @@ def impute_prices(priced: DataFrame) -> DataFrame:
 
 def priced_cards(shop_pages: DataFrame) -> DataFrame:
     """Cards with stock, label prices and imputation applied."""
-    return impute_prices(extract_prices(classify_stock(extract_cards(shop_pages))))
+    return price_cards(extract_cards(shop_pages))
+
+
+def price_cards(cards: DataFrame) -> DataFrame:
+    """Extracted cards with their stock state and prices."""
+    return impute_prices(extract_prices(classify_stock(cards)))
 
 
 def extract_detail_pages(shop_pages: DataFrame) -> DataFrame:

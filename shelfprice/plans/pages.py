@@ -11,6 +11,7 @@ from ..operators.pooling import extract_pack_options as read_packs
 from ..session import new_run_dir
 from ..sources.snapshots import latest_full_snapshot
 from ..sources.tables import read_table, write_version
+from .snapshots import overwrite_partitions
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,17 +99,19 @@ def audit_price_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First load: discover categories, crawl them, write one dataset per category, report coverage.
 
-    Writes the catalog partitioned by store and category under ``out_dir``
+    Of several crawls of a category the newest with products counts. Writes the catalog partitioned by store and category under ``out_dir``
     (default: a fresh folder in the shared work folder), then reports unit
     coverage per store and category from what was written.
     """
     pages = _pages(spark, data_dir)
     categories = read_table(spark, data_dir, "category_dim")
     found = X.discover_categories(pages, categories).select("store", "category").distinct()
-    catalog = K.build_catalog(pages, categories).join(found, ["store", "category"], "left_semi")
+    crawled = K.build_catalog(pages, categories).join(found, ["store", "category"], "left_semi")
+    newest = crawled.groupBy("store", "category").agg(F.max("run_id").alias("run_id"))
+    catalog = crawled.join(newest, ["store", "category", "run_id"], "left_semi")
     target = out_dir or new_run_dir(spark, "initial-load")
-    catalog.write.mode("errorifexists").partitionBy("store", "category").parquet(f"{target}/catalog")
-    written = spark.read.parquet(f"{target}/catalog")
+    filled = overwrite_partitions(catalog, f"{target}/catalog", ["store", "category"])
+    written = spark.read.parquet(f"{target}/catalog") if filled else catalog.limit(0)
     unit = F.col("unit")
     return written.groupBy("store", "category").agg(
         F.count(F.lit(1)).alias("n_products"),
