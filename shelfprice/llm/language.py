@@ -2,7 +2,7 @@
 
 A page's text, the language that its markup declares and the suffix of its
 host's address each say how likely a language is; the host's other pages give
-the prior. A host with few pages leans on its domain, and that on all pages.
+the prior, in which the page itself has no say. A host with few pages leans on its domain, and that on all pages.
 """
 
 from __future__ import annotations
@@ -101,20 +101,24 @@ def identify_languages(pages: DataFrame, names: list[str], likelihood: np.ndarra
     read = read.withColumn("_seen", F.zip_with("_text", F.coalesce(said, F.array_repeat(F.lit(0.0), len(names))), lambda a, b: a + b))
     read = read.withColumn("_odds", _shares("_seen")).checkpoint()
 
-    # what the pages of each host, domain and suffix speak; each level is smoothed by the one above it
+    # what the other pages of each host, domain and suffix speak; each level is smoothed by the one above it
     sums = [F.sum(F.element_at("_odds", i + 1)) for i in range(len(names))]
     every = read.agg(F.array(*sums).alias("s")).first().s
-    total = sum(x or 0 for x in every) or 1.0
-    overall = [((x or 0) + 1 / len(names)) / (total + 1) for x in every]
     levels = {}
     for level in ("suffix", "domain", "host"):
         keys = ["suffix", "domain", "host"][: ["suffix", "domain", "host"].index(level) + 1]
         levels[level] = read.groupBy(*keys).agg(F.array(*sums).alias(f"_{level}"))
-    smooth = lambda own, above: F.zip_with(own, above, lambda a, b: (a + PRIOR_PAGES * b) / (F.aggregate(own, F.lit(0.0), lambda s, x: s + x) + PRIOR_PAGES))
-    priors = levels["host"].join(levels["domain"], ["suffix", "domain"]).join(levels["suffix"], "suffix")
-    priors = priors.withColumn("_up", smooth("_suffix", F.array(*map(F.lit, overall)))).withColumn("_mid", smooth("_domain", "_up"))
-    priors = priors.select(F.col("host").alias("_site"), smooth("_host", "_mid").alias("_prior")).checkpoint()
-    joined = read.join(priors, F.col("host") == F.col("_site")).withColumn("_final", _shares(F.zip_with("_seen", "_prior", lambda a, p: a + F.log(p))))
+    sites = levels["host"].join(levels["domain"], ["suffix", "domain"]).join(levels["suffix"], "suffix")
+    sites = sites.select(F.col("host").alias("_site"), "_host", "_domain", "_suffix").checkpoint()
+    total = lambda c: F.aggregate(c, F.lit(0.0), lambda s, x: s + x)
+    others = lambda c: F.zip_with(c, "_odds", lambda all_pages, own: F.greatest(all_pages - own, F.lit(0.0)))
+    joined = read.join(sites, F.col("host") == F.col("_site"))
+    joined = joined.withColumn("_others", others(F.array(*[F.lit(float(x or 0)) for x in every])))
+    joined = joined.withColumn("_prior", F.transform("_others", lambda x: (x + 1 / len(names)) / (total("_others") + 1)))
+    for level in ("_suffix", "_domain", "_host"):
+        joined = joined.withColumn("_others", others(F.col(level)))
+        joined = joined.withColumn("_prior", F.zip_with("_others", "_prior", lambda a, b: (a + PRIOR_PAGES * b) / (total("_others") + PRIOR_PAGES)))
+    joined = joined.withColumn("_final", _shares(F.zip_with("_seen", "_prior", lambda a, p: a + F.log(p))))
     best = lambda c: F.element_at(known, F.array_position(c, F.array_max(c)).cast("int"))
     return joined.select("page_id", "url", "host", F.nullif("declared", F.lit("")).alias("declared"), best("_text").alias("text_language"),
                          best("_final").alias("language"), F.array_max("_final").alias("probability"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfprice.llm import article, language, licences
@@ -47,6 +49,33 @@ def test_host_prior_decides_without_text(spark):
     assert rows.where("page_id = 99").first().language == "de"
 
 
+def test_languages_match_a_plain_computation(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog of the house", "en"), (2, "der Hund und die Katze im Haus", "de")], "doc_id long, text string, lang string")
+    names, likelihood = language.learn_languages(docs)
+    texts = ["the cat", "der Hund und die Katze", "", "das Haus of the dog"]
+    hosts = ["a.one.de", "b.one.de", "a.one.de", "a.two.de", "x.org", "", "a.one.de", "a.one.de"]
+    pages = [(i, host, texts[i % 4]) for i, host in enumerate(hosts)]
+    pages.append(pages[0])  # a repeated row is a page of its own
+
+    def shares(logs):
+        powers = np.exp(logs - logs.max())
+        return powers / powers.sum()
+
+    seen = [language.TEXT_WEIGHT * likelihood[:, next(language.gram_counts(pa.array([text], pa.large_string())))].sum(axis=1) for *_, text in pages]
+    want = []
+    for at, (page_id, host, _) in enumerate(pages):
+        rest = [(other, shares(s)) for i, ((_, other, _), s) in enumerate(zip(pages, seen)) if i != at]
+        prior = (sum(o for _, o in rest) + 0.5) / (len(rest) + 1)
+        for parts in (1, 2, 9):
+            near = [o for other, o in rest if other.split(".")[-parts:] == host.split(".")[-parts:]]
+            prior = (sum(near) + language.PRIOR_PAGES * prior) / (len(near) + language.PRIOR_PAGES)
+        final = shares(seen[at] + np.log(prior))
+        want.append((page_id, names[int(final.argmax())], pytest.approx(final.max())))
+    table = spark.createDataFrame([(i, f"http://{host}/", text) for i, host, text in pages], "page_id long, url string, html string")
+    got = language.identify_languages(table, names, likelihood).collect()
+    assert sorted((r.page_id, r.language, r.probability) for r in got) == sorted(want, key=lambda row: row[0])
+
+
 def test_page_languages_match_declarations(spark, sf001):
     names, likelihood = language.learn_languages(spark.read.parquet(f"{sf001}/documents.parquet"))
     rows = language.identify_languages(spark.read.parquet(f"{sf001}/pages.parquet"), names, likelihood).collect()
