@@ -5,7 +5,8 @@ article by its element or its class (menus, forms, comments and so on) leaves
 empty lines. Text lengths are summed over a sliding window of lines: a run of
 text begins where the sums surge and ends where they dive. The article is the
 run with the most text and those that belong to it; article elements settle
-its limits unless a longer run stands outside them.
+its limits unless a longer run stands outside them. Elsewhere, lines at a page's
+ends that are thin beside its densest window, such as a plain menu, are left out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 3  # lines
 SENTENCE_ENDS = tuple(".!?:;…。！？।؟")
+THIN = 0.25  # of the densest window's text
 CLOSING = "\"'”’»)] "
 
 # Elements whose content is not shown as text of a page.
@@ -40,6 +42,8 @@ MARKED = {
     "comment", "comments", "disqus", "replies", "respond", "footer", "header", "masthead", "topbar", "copyright", "dialog", "alert", "form", "hidden",
 }
 ARTICLE = {"article", "main"}
+# Elements that say nothing about the kind of their text.
+BOXES = {"div", "section", "td", "center"}
 # Open elements of these names end with the next one, as long as that stands in the same list or table.
 _BLOCKS = {"ul", "ol", "div", "article", "main", "section", "td", "blockquote", "nav", "aside", "footer", "header", "form"}
 ENDED_BY_NEXT = {"p": _BLOCKS, "li": _BLOCKS, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
@@ -48,10 +52,15 @@ KEPT_WHOLE = ARTICLE | {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Line:
-    __slots__ = ("text", "linked", "parents")
+    __slots__ = ("text", "linked", "parents", "tag")
 
-    def __init__(self, text: str, linked: int, parents: tuple[int, ...]) -> None:
-        self.text, self.linked, self.parents = text, linked, parents
+    def __init__(self, text: str, linked: int, parents: tuple[int, ...], tag: str) -> None:
+        self.text, self.linked, self.parents, self.tag = text, linked, parents, tag
+
+    @property
+    def home(self) -> int:
+        """The element that directly holds the line; 0 is the page."""
+        return self.parents[-1] if self.parents else 0
 
 
 class PageLines(HTMLParser):
@@ -133,7 +142,7 @@ class PageLines(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.lines.append(Line(text, self.linked, tuple(number for tag, number, _ in self.open if tag != "p")))
+                self.lines.append(Line(text, self.linked, tuple(number for tag, number, _ in self.open if tag != "p"), self.open[-1][0] if self.open else ""))
             self.parts, self.linked = [], 0
 
     def close(self) -> None:
@@ -193,7 +202,8 @@ def main_text(html: str) -> str:
     content = [run for run in runs if run == core or belongs(run)]
     homes = {_home(lines, lengths, core)} | {_home(lines, lengths, run) for run in content} - around - {0}
     a, b = content[0][0], content[-1][1]
-    return "\n".join(line.text for i, line in enumerate(lines) if line and (0 in homes or not homes.isdisjoint(line.parents) or (a <= i < b and lengths[i])))
+    thin = _thin_ends(lines, lengths, _home(lines, lengths, core), THIN * peak)
+    return "\n".join(line.text for i, line in enumerate(lines) if line and i not in thin and (0 in homes or not homes.isdisjoint(line.parents) or (a <= i < b and lengths[i])))
 
 
 def _home(lines: list[Line | None], lengths: list[int], run: tuple[int, int]) -> int:
@@ -201,11 +211,26 @@ def _home(lines: list[Line | None], lengths: list[int], run: tuple[int, int]) ->
     weight: dict[int, int] = {}
     for line, length in zip(lines[run[0] : run[1]], lengths[run[0] : run[1]]):
         if line:
-            home = line.parents[-1] if line.parents else 0
-            weight[home] = weight.get(home, 0) + length
+            weight[line.home] = weight.get(line.home, 0) + length
     return max(weight, key=weight.get)
 
 
+def _thin_ends(lines: list[Line | None], lengths: list[int], home: int, limit: float) -> set[int]:
+    """Short lines before and after an article of several blocks that are no sentences and stand in a box, or as links in a list, of their own."""
+    found: set[int] = set()
+    if sum(line is not None and line.home == home for line in lines) < 2:
+        return found
+    for order in (range(len(lines)), reversed(range(len(lines)))):
+        for i in order:
+            line = lines[i]
+            if line:
+                apart = line.home != home and (line.tag in BOXES or line.tag == "li" and not lengths[i])
+                if not apart or lengths[i] >= limit or line.text.rstrip(CLOSING)[-1:] in SENTENCE_ENDS:
+                    break
+                found.add(i)
+    return found
+
+
 def extract_articles(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of pages (page_id, url, html).
 

@@ -24,6 +24,10 @@ FRAMED = """<html><head><title>T</title><style>p{}</style></head><body><div clas
      "The first part, which is a long one.\nThe second part is as long"),
     ("<main><h1>News</h1><article><p>Short teaser.</article><article><p>The story that this page is about.</article></main>", "The story that this page is about."),
     ("<div><p>The story of this page, in a plain element.</div><nav>menu</nav><article><p>A teaser.</article>", "The story of this page, in a plain element."),
+    ("<body><div>Home Shop About</div><ul><li><a>News</a></ul><h1>Title</h1><p>The first paragraph of an article on a plain page.<p>Another one, which goes on for some time, as paragraphs of articles do."
+     "<div>Kept</div><p>The last words of the article<div>All rights reserved 2020</div>",
+     "Title\nThe first paragraph of an article on a plain page.\nAnother one, which goes on for some time, as paragraphs of articles do.\nKept\nThe last words of the article"),
+    ("<div>Short</div><div>Every block of this page has a box of its own.</div><div>End</div>", "Short\nEvery block of this page has a box of its own.\nEnd"),
     ("<nav>only a menu</nav>", ""), ("plain &amp; short", "plain & short"), ("", ""),
 ])
 def test_main_text(html, text):
