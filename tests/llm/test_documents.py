@@ -190,3 +190,14 @@ def test_repeated_documents_are_mixed_once(spark):
     rows = [(1, "a b c d e", "x", "kept"), (1, "a b", "x", "no"), (1, "a b c d e", "x", "kept"), (2, "f g h", "x", "kept")]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, repeat string"))
     assert sorted(map(tuple, mixed.collect())) == [(1, "a b c d e", "x", "kept"), (2, "f g h", "x", "kept")]
+
+
+def test_long_tables_are_joined_by_shuffles(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"w{i % 7} a b c d e f g", "s") for i in range(40)], "doc_id long, text string, source string")
+    plan = lambda df: df._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [number" in plan(mixing.mixed_spans(docs)[1])  # the blocks of the mix
+    rows = sorted(map(tuple, jaccard.similar_documents(docs).collect()))
+    monkeypatch.setattr(jaccard, "BROADCAST_SETS", 0)
+    wanted = docs.select("doc_id", F.col("doc_id").alias("set_key"))
+    assert "ShuffledHashJoin" in plan(jaccard.held_sets(docs, wanted, 5))
+    assert sorted(map(tuple, jaccard.similar_documents(docs).collect())) == rows
