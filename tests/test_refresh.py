@@ -13,6 +13,7 @@ from shelfprice.operators import search as Z
 from shelfprice.plans import refresh
 from shelfprice.sources import snapshots as S
 from shelfprice.sources.tables import read_table
+from shelfprice.streaming import history
 
 DAY = [dt.datetime(2025, 1, d) for d in range(1, 10)]
 STATE = "store string, category string, ordinal int, sample_pages int, refreshed_at timestamp_ntz, last_result string"
@@ -59,6 +60,37 @@ def test_state_advances_by_outcome(spark):
         "same": "b", "done": "b", "broken": "a", "uncrawled": "a", "failed": "a", "unchecked": "a"}
 
 
+def test_stores_checked_at_different_times(spark):
+    state = spark.createDataFrame([("s", "a", 1, 2, DAY[0], None), ("t", "a", 1, 2, DAY[0], None)], STATE)
+    changes = spark.createDataFrame(
+        [("s", "a", "r", 0, False, DAY[3]), ("t", "a", "r", 0, False, DAY[4])],
+        "store string, category string, run_id string, n_changes bigint, changed boolean, at timestamp_ntz")
+    crawl = spark.createDataFrame([], "store string, run_id string, category string, complete boolean")
+    got, _ = R.advance_refresh_state(state, spark.createDataFrame([], BASELINE), changes, spark.createDataFrame([], BASELINE), crawl, F.col("at"))
+    assert {r.store: r.refreshed_at for r in got.collect()} == {"s": DAY[3], "t": DAY[4]}
+
+
+def test_checks_parse_only_the_newest_crawls(spark, sf0001):
+    pages = read_table(spark, sf0001, "shop_pages").where("kind = 'listing' and page_no is not null")
+    older = pages.withColumn("run_id", F.concat(F.lit("0"), "run_id"))
+    newest = pages.groupBy("store").agg(F.max("run_id").alias("run_id"))
+    want = pages.join(newest, ["store", "run_id"]).select("page_id")
+    got = R.newest_crawls(pages.unionByName(older)).where("card_index is null").select("page_id")
+    assert _tuples(got) == _tuples(want)
+
+
+def test_small_snapshot_files_share_a_batch(spark, tmp_path):
+    lines = [(f"catalogo_s_completo_2025010{day}_000000.csv", line) for day in range(1, 6) for line in (1, 2)]
+    rows = spark.createDataFrame(lines, "file_name string, line_no int").select(
+        *[F.col(f.name) if f.name in ("file_name", "line_no") else F.lit(None).cast(f.dataType).alias(f.name) for f in S.SNAPSHOT_TEXT_SCHEMA])
+    rows.repartitionByRange(5, "file_name").write.parquet(f"{tmp_path}/landing")
+    query = history.start_history_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    table = spark.read.parquet(f"{tmp_path}/table")
+    assert [r.load_batch for r in table.select("load_batch").distinct().collect()] == [0]
+    assert {r.file_name: r.rows_added for r in history.rows_added_per_file(spark, f"{tmp_path}/table").collect()} == {name: 2 for name, _ in lines}
+
+
 def test_status_lists_every_category(spark):
     state = spark.createDataFrame([("s", "own", 7, 2, DAY[0], None), ("s", "a", 9, 2, None, "complete"), ("t", "a", 9, 2, DAY[1], "complete")], STATE)
     dim = spark.createDataFrame([("a", "A", 1), ("b", "B", 2)], "category string, label string, ordinal int")
