@@ -201,3 +201,11 @@ def test_long_tables_are_joined_by_shuffles(spark, monkeypatch):
     wanted = docs.select("doc_id", F.col("doc_id").alias("set_key"))
     assert "ShuffledHashJoin" in plan(jaccard.held_sets(docs, wanted, 5))
     assert sorted(map(tuple, jaccard.similar_documents(docs).collect())) == rows
+
+
+def test_growing_tables_are_not_copied_to_every_process(spark):
+    docs = spark.createDataFrame(list(near_copies(3, 20).items()), "doc_id long, text string")
+    found = jaccard.similar_documents(docs)
+    assert found.count() == docs.count()
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
