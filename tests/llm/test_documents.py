@@ -192,6 +192,16 @@ def test_repeated_documents_are_mixed_once(spark):
     assert sorted(map(tuple, mixed.collect())) == [(1, "a b c d e", "x", "kept"), (2, "f g h", "x", "kept")]
 
 
+def test_mixed_texts_are_cut_without_python_workers(spark):
+    text = "  a\tb \n c\x1cd  e f\x0b g  "
+    docs = spark.createDataFrame([(0, text, [(0, 2), (2, 1), (4, 2)]), (1, text, [(1, 1)]), (2, text, [(0, 6)])], "doc_id long, text string, spans array<struct<start: long, length: long>>")
+    got = docs.select("doc_id", mixing._cut(F.col("text"), F.col("spans")).alias("text")).collect()
+    assert dict(map(tuple, got)) == {0: "a\tb \n c\x1cd\nf\x0b g", 1: "b", 2: "a\tb \n c\x1cd  e f\x0b g"}
+    mixed = mixing.mix_sources(docs.select("doc_id", "text", F.lit("s").alias("source")))
+    assert sorted(r.text for r in mixed.collect()) == [text] * 3  # taken whole
+    assert "EvalPython" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_tables_are_joined_by_shuffles(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"w{i % 7} a b c d e f g", "s") for i in range(40)], "doc_id long, text string, source string")
     plan = lambda df: df._jdf.queryExecution().sparkPlan().toString()
