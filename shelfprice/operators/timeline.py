@@ -15,13 +15,18 @@ SLICE = "week"
 
 
 def nearest_values(rows: DataFrame, key: list[str], order: list[str], values: dict[str, F.Column],
-                   after: bool = False, slice_by: str = SLICE) -> DataFrame:
+                   after: bool = False, slice_by: str | None = SLICE) -> DataFrame:
     """Each row with, per name in ``values``, that column's nearest non-null value among its key's earlier rows.
 
     ``order`` sorts a key's rows without ties; its first column is a timestamp.
-    With ``after``, later rows count instead of earlier ones.
+    With ``after``, later rows count instead of earlier ones. Without ``slice_by``
+    all rows of a key stay together, for keys that never hold a large part of the table.
     """
     here = {name: f"_{name}_here" for name in values}
+    if slice_by is None:
+        in_order, step = Window.partitionBy(*key).orderBy(*order), "lead" if after else "lag"
+        found = [F.expr(f"{step}({h}) ignore nulls").over(in_order).alias(n) for n, h in here.items()]
+        return rows.withColumns({here[n]: v for n, v in values.items()}).select(*rows.columns, *found)
     cut = rows.withColumn("_slice", F.date_trunc(slice_by, order[0])).withColumns({here[n]: v for n, v in values.items()})
     direction, outermost = (F.desc, F.min_by) if after else (F.asc, F.max_by)
 
