@@ -119,6 +119,17 @@ def test_browsing_pages(spark):
     assert sorted((r.rank, r.n_matches) for r in search.browse_searches(view, searches, page=2).where("search_id = 1").collect()) == [(1, 10), (2, 10)]
 
 
+def test_browsing_shuffles_matches_by_query_once(spark):
+    ensure_checkpoint_dir(spark)
+    # made-up products: equal names, a missing SKU, one without a price
+    view = spark.createDataFrame([("s", "2", "ARROZ", 1.0, None), ("s", "1", "arroz", None, 2.0), ("s", None, "Arroz", 3.0, 3.0), ("s", "0", "arroz", 0.0, None)],
+                                 "store string, sku string, name string, bulk_price double, single_price double")
+    searches = spark.createDataFrame([(1, "s", "arroz"), (2, "s", "ARROZ "), (3, "s", "leche")], "search_id long, store string, text string")
+    shown = search.browse_searches(view, searches, page=2)
+    assert shown._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(query_id") == 2  # searches and matches
+    assert sorted((r.search_id, r.rank, r.sku, r.n_matches) for r in shown.collect()) == [(1, 1, None, 3), (1, 2, "1", 3), (2, 1, None, 3), (2, 2, "1", 3)]
+
+
 def test_browsing_keeps_the_priced_matches(spark, sf0001):
     matches = search_plans.search_catalog(spark, sf0001)
     prices = {(r.store, r.sku): r.bulk_price or r.single_price for r in price_trend(read_table(spark, sf0001, "price_history")).collect()}
